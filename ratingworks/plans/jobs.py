@@ -22,10 +22,43 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def open_study(spark: SparkSession, data_dir: str) -> RatingStudy:
-    lines = catalogue.read_movie_lines(spark, table_path(data_dir, "movie_lines"))
-    ratings = landed.read_ratings(spark, table_path(data_dir, "ratings"))
-    return RatingStudy(spark, lines, ratings)
+# Studies already derived in this process, by session and input fingerprint.
+_STUDIES: dict[tuple, RatingStudy] = {}
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """Length and modification time of each input path, read through Hadoop's FileSystem."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        summary = path.getFileSystem(conf).getContentSummary(path)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((p, summary.getLength(), summary.getFileCount(), status.getModificationTime()))
+    return tuple(out)
+
+
+def open_study(spark: SparkSession, data_dir: str, reuse: bool = True) -> RatingStudy:
+    """The study of the tables in ``data_dir``.
+
+    Jobs called in one session over unchanged inputs share one study, so each
+    stage is derived and stored once; ``reuse=False`` always starts afresh.
+    """
+    paths = [table_path(data_dir, "movie_lines"), table_path(data_dir, "ratings")]
+    key = (id(spark), fingerprint(spark, paths))
+    if reuse and key in _STUDIES:
+        return _STUDIES[key]
+    lines = catalogue.read_movie_lines(spark, paths[0])
+    ratings = landed.read_ratings(spark, paths[1])
+    study = RatingStudy(spark, lines, ratings)
+    _STUDIES[key] = study
+    return study
+
+
+def forget_studies() -> None:
+    """Drop the shared studies; the next job derives every stage again."""
+    _STUDIES.clear()
 
 
 # Sources and validation
