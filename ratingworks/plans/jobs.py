@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratingworks.operators import approx, explore, merge, recommend, tuning
 from ratingworks.operators import model as bias
+from ratingworks.plans import ingest
 from ratingworks.plans.study import RatingStudy
 from ratingworks.sources import catalogue, deliveries, landed
 
@@ -350,3 +351,11 @@ def refresh_results_after_delivery(spark: SparkSession, data_dir: str) -> DataFr
         cleaned=True,
     )
     return fresh.results
+
+
+def resume_rating_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delivered files one at a time under a ledger, then read the merged table."""
+    study = open_study(spark, data_dir)
+    lines = deliveries.read_rating_lines(spark, table_path(data_dir, "rating_lines"))
+    merged = ingest.ingest_files(spark, study.clean, lines, study.store.path("file_ingest"))
+    return study.store.save(merged, "ingested_ratings")

@@ -493,3 +493,5 @@ LEFT JOIN fe_y y ON y.year IS NOT DISTINCT FROM mv.year
 REFRESH_RESULTS_AFTER_DELIVERY_SQL = study_sql(
     "SELECT * FROM results", rating_rows="merged", with_deliveries=True
 )
+
+RESUME_RATING_LINE_INGEST_SQL = MERGE_RATING_LINES_SQL

@@ -90,8 +90,7 @@ class RatingStudy:
     @cached_property
     def split(self) -> DataFrame:
         """Every enriched rating with ``is_holdout`` and the sampling flags."""
-        repaired = split.repair_cold_keys(self.outer_flags)
-        return self.store.save(repaired, "holdout_split")
+        return self.store.save(split.repair_cold_keys(self.outer_flags), "holdout_split")
 
     @property
     def fit_set(self) -> DataFrame:
@@ -105,8 +104,7 @@ class RatingStudy:
     # 4: tuning split
     @cached_property
     def tuning_flags(self) -> DataFrame:
-        fit = self.store.save(self.fit_set, "fit_set")
-        flagged = split.stratified_sample(fit, INNER_PCT, INNER_SALT)
+        flagged = self.store.save(split.stratified_sample(self.fit_set, INNER_PCT, INNER_SALT), "inner_sample_flags")
         return self.store.save(split.repair_cold_keys(flagged), "tuning_flags")
 
     @cached_property
