@@ -106,3 +106,32 @@ def best_lambda(curve: DataFrame, digits: int = 12) -> DataFrame:
         .filter(F.col("b").isNotNull())
         .select("b.lambda", "b.rmse")
     )
+
+
+def hashed_share(col: str, salt: str) -> F.Column:
+    """A uniform value in [0, 1) fixed by ``md5(salt:value)``; the same key always gets the same value."""
+    prefix = F.substring(F.md5(F.concat_ws(":", F.lit(salt), F.col(col).cast("string"))), 1, 8)
+    return F.conv(prefix, 16, 10).cast("double") / F.lit(float(16**8))
+
+
+def user_sample_sweep(
+    train: DataFrame,
+    test: DataFrame,
+    fraction: float = 0.2,
+    salt: str = "1:users",
+    lambdas=LAMBDAS,
+    save: Saver = keep,
+) -> DataFrame:
+    """Tuning curves from the rows of a hashed ``fraction`` of the users.
+
+    Whole users are kept or dropped, so each kept user's history is complete;
+    test rows whose movie no longer occurs among the kept training rows are set
+    aside, since their prediction would be undefined.  ``mu`` is the kept
+    training mean.  Cheaper than :func:`sweep` by about ``1 / fraction``.
+    """
+    keep_user = hashed_share("userId", salt) < F.lit(float(fraction))
+    part_train = save(train.filter(keep_user), "user_sample_train")
+    movies = part_train.select("movieId").distinct()
+    part_test = test.filter(keep_user).join(movies, "movieId", "left_semi")
+    mu = part_train.agg(F.avg("rating")).first()[0]
+    return sweep(part_train, part_test, mu, lambdas=lambdas, save=save)

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingworks.operators import approx, explore, merge, recommend, tuning
+from ratingworks.operators import approx, explore, joint, merge, recommend, tuning
 from ratingworks.operators import model as bias
 from ratingworks.plans import ingest
-from ratingworks.plans.study import RatingStudy
+from ratingworks.plans.study import RatingStudy, joint_model
 from ratingworks.sources import catalogue, deliveries, landed
 
 
@@ -359,3 +359,61 @@ def resume_rating_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = deliveries.read_rating_lines(spark, table_path(data_dir, "rating_lines"))
     merged = ingest.ingest_files(spark, study.clean, lines, study.store.path("file_ingest"))
     return study.store.save(merged, "ingested_ratings")
+
+
+def joint_penalized_biases(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = open_study(spark, data_dir)
+    model = joint_model(study)
+    return study.store.save(joint.effect_rows(model), "joint_effects")
+
+
+def joint_biases_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = open_study(spark, data_dir)
+    scored = joint_model(study).transform(study.validation)
+    return scored.agg(bias.rmse(scored).alias("rmse"))
+
+
+def approx_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = open_study(spark, data_dir)
+    curves = tuning.user_sample_sweep(study.tuning_train, study.tuning_test, save=study.store.child("user_sample"))
+    return study.store.save(curves, "approx_lambda_sweep")
+
+
+def report_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables behind the report's charts in one long table ``(chart, item, measure, value)``."""
+    study = open_study(spark, data_dir)
+    fit = study.fit_set
+    parts = []
+    bars = explore.frequencies(fit, "rating")
+    parts.append(bars.select(F.lit("rating_bars").alias("chart"), F.col("rating").cast("string").alias("item"),
+                             F.lit("n").alias("measure"), F.col("n").cast("double").alias("value")))
+    for chart, key in (("movie_count_histogram", "movieId"), ("user_count_histogram", "userId")):
+        hist = explore.log_histogram(explore.counts_by(fit, key))
+        parts.append(
+            hist.select(F.lit(chart).alias("chart"), F.col("bin").cast("string").alias("item"),
+                        F.explode(F.map_from_arrays(F.array(F.lit("low"), F.lit("high"), F.lit("n_keys")),
+                                                    F.array("low", "high", F.col("n_keys").cast("double")))))
+            .select("chart", "item", F.col("key").alias("measure"), "value")
+        )
+    boxes = explore.box_stats(study.store.save(explore.counts_with_release(explore.released_after(fit)), "chart_release_counts"))
+    measures = ["movies", "q1", "median", "q3", "lower", "upper"]
+    parts.append(
+        boxes.select(F.lit("release_year_boxes").alias("chart"), F.col("release").alias("item"),
+                     F.explode(F.map_from_arrays(F.array(*[F.lit(m) for m in measures]),
+                                                 F.array(*[F.col(m).cast("double") for m in measures]))))
+        .select("chart", "item", F.col("key").alias("measure"), "value")
+    )
+    parts.append(
+        boxes.select(F.lit("release_year_boxes").alias("chart"), F.col("release").alias("item"),
+                     F.lit("outlier").alias("measure"), F.explode(F.col("outliers").cast("array<double>")).alias("value"))
+    )
+    tags = explore.tag_means(explore.genre_tags(explore.movie_means(fit)))
+    parts.append(tags.select(F.lit("genre_bars").alias("chart"), F.col("tag").alias("item"),
+                             F.lit("r").alias("measure"), F.col("r").alias("value")))
+    parts.append(fit.agg(F.avg("rating").alias("value")).select(
+        F.lit("genre_bars").alias("chart"), F.lit(None).cast("string").alias("item"),
+        F.lit("mean_rating").alias("measure"), "value"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return study.store.save(out, "chart_tables")

@@ -189,3 +189,11 @@ class RatingStudy:
             F.col("step").cast("int").alias("step"), labels.alias("method"), F.col("rmse").alias("RMSE")
         )
         return self.store.save(table, "results")
+
+
+def joint_model(study: RatingStudy, tol: float = 1e-8) -> bias.BiasModel:
+    """The jointly solved four-effect model on the training rows, at the chosen penalty."""
+    from ratingworks.operators.joint import joint_fit
+
+    model, _ = joint_fit(study.fit_set, study.lam, study.mu, tol=tol, save=study.store)
+    return model
