@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.operators.model import EFFECTS, BiasModel, Saver, fit, keep
+from ratingworks.operators.model import EFFECTS, BiasModel, Saver, fit
 
 JOINT_EFFECT_NAMES = {"b_m": "movie", "b_u": "user", "b_g": "genres", "b_y": "year"}
 
@@ -67,13 +67,20 @@ def joint_fit(
     rating: str = "rating",
     tol: float = 1e-8,
     max_iter: int = 1000,
-    save: Saver = keep,
+    save: Saver | None = None,
 ) -> tuple[BiasModel, int]:
     """Return the jointly fitted model and the number of iterations it took.
 
     Stops when the preconditioned residual norm falls below ``tol`` times its
-    starting value.  ``lambda`` must be positive for a unique solution.
+    starting value.  ``lambda`` must be positive for a unique solution.  The
+    state is stored every iteration (by default in a fresh
+    :class:`~ratingworks.plans.store.TableStore`); without that, each
+    iteration's plan would embed all earlier ones.
     """
+    if save is None:
+        from ratingworks.plans.store import TableStore
+
+        save = TableStore(df.sparkSession)
     lam = float(lam)
     start = fit(df, lam, mu=mu, effects=effects, rating=rating, save=save)
     rows = save(_rows(df, mu, effects, rating), "joint_rows")
