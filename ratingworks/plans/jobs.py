@@ -79,8 +79,8 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    study = open_study(spark, data_dir)
-    return landed.rating_rejects(study.ratings, study.clean)
+    ratings = landed.read_ratings(spark, table_path(data_dir, "ratings"))
+    return open_study(spark, data_dir).store.save(landed.rating_rejects(ratings), "rating_rejects")
 
 
 def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,36 +53,26 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return current_per_pair(ratings.filter(is_valid_record()))
 
 
-def rating_rejects(ratings: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+def rating_rejects(ratings: DataFrame) -> DataFrame:
     """Every input record that is not the kept row of :func:`clean_ratings`.
 
-    Invalid records carry the first failed rule.  Valid records are counted per
-    distinct row; the distinct row equal to the kept one contributes its copies
-    minus one and every other contributes all copies, as ``superseded``.  So the
-    rejects and the clean table together hold each input row exactly once.
+    Invalid records carry the first failed rule.  Every valid record gets a row
+    id from the scan; per pair, the kept record is the one with the newest
+    ``(timestamp, received_at, rating)`` and, among exact copies, the smallest
+    id.  All other valid records are ``superseded``, so the rejects and the
+    clean table together hold each input row exactly once.  A pair with very
+    many copies is only a large partial aggregate, and the join back is left to
+    adaptive skew handling; no group is ever expanded in one task.
     """
-    if clean is None:
-        clean = clean_ratings(ratings)
     invalid = ratings.select(*RATING_COLUMNS, reject_reason().alias("reason")).filter(
         F.col("reason").isNotNull()
     )
-    copies = ratings.filter(is_valid_record()).groupBy(*RATING_COLUMNS).count()
-    kept = clean.select(
-        *PAIR,
-        F.col("rating").alias("_r"),
-        F.col("timestamp").alias("_t"),
-        F.col("received_at").alias("_a"),
-    )
-    is_kept = (
-        (F.col("rating") == F.col("_r"))
-        & (F.col("timestamp") == F.col("_t"))
-        & (F.col("received_at") == F.col("_a"))
-    )
+    valid = ratings.filter(is_valid_record()).withColumn("_id", F.monotonically_increasing_id())
+    newest = F.max(F.struct("timestamp", "received_at", "rating", (-F.col("_id")).alias("_neg"))).alias("m")
+    kept = valid.groupBy(*PAIR).agg(newest).select(*PAIR, (-F.col("m._neg")).alias("_kept_id"))
     superseded = (
-        copies.join(kept, PAIR, "left")
-        .withColumn("_n", F.col("count") - F.when(F.coalesce(is_kept, F.lit(False)), 1).otherwise(0))
-        .filter(F.col("_n") > 0)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
+        valid.join(kept, PAIR)
+        .filter(F.col("_id") != F.col("_kept_id"))
         .select(*RATING_COLUMNS, F.lit("superseded").alias("reason"))
     )
     return invalid.unionByName(superseded)
