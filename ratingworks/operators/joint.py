@@ -108,19 +108,27 @@ def joint_fit(
         ap = _scatter(_apply_vector(rows, state, "p", effects), F.col("_s"), effects)
         q = save(ap.select("effect", "key", F.col("v").alias("ap")), f"joint_ap_{it}")
         step = state.join(q, ["effect", "key"]).withColumn("q", F.col("ap") + F.lit(lam) * F.col("p"))
-        alpha = rz / _dot(step, "p", "q")
-        moved = step.select(
-            "effect",
-            "key",
-            "d",
-            "p",
-            (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-            (F.col("r") - F.lit(alpha) * F.col("q")).alias("r"),
-        ).withColumn("z", F.col("r") / F.col("d"))
-        rz_new = _dot(moved, "r", "z")
+        # With r' = r - alpha q and z' = r' / d:  r'.z' = rr - 2 alpha rq + alpha^2 qq (each over d).
+        sums = step.agg(
+            F.sum(F.col("p") * F.col("q")).alias("pq"),
+            F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rr"),
+            F.sum(F.col("r") * F.col("q") / F.col("d")).alias("rq"),
+            F.sum(F.col("q") * F.col("q") / F.col("d")).alias("qq"),
+        ).first()
+        alpha = rz / sums["pq"]
+        rz_new = max(sums["rr"] - 2 * alpha * sums["rq"] + alpha * alpha * sums["qq"], 0.0)
         beta = rz_new / rz
+        z_new = (F.col("r") - F.lit(alpha) * F.col("q")) / F.col("d")
         state = save(
-            moved.withColumn("p", F.col("z") + F.lit(beta) * F.col("p")).select("effect", "key", "x", "d", "r", "z", "p"),
+            step.select(
+                "effect",
+                "key",
+                (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
+                "d",
+                (F.col("r") - F.lit(alpha) * F.col("q")).alias("r"),
+                z_new.alias("z"),
+                (z_new + F.lit(beta) * F.col("p")).alias("p"),
+            ),
             f"joint_state_{it}",
         )
         rz = rz_new

@@ -191,9 +191,10 @@ class RatingStudy:
         return self.store.save(table, "results")
 
 
-def joint_model(study: RatingStudy, tol: float = 1e-8) -> bias.BiasModel:
-    """The jointly solved four-effect model on the training rows, at the chosen penalty."""
+def joint_model(study: RatingStudy) -> bias.BiasModel:
+    """The jointly solved four-effect model on the training rows, at the chosen penalty (solved once per study)."""
     from ratingworks.operators.joint import joint_fit
 
-    model, _ = joint_fit(study.fit_set, study.lam, study.mu, tol=tol, save=study.store)
-    return model
+    if "_joint" not in study.__dict__:
+        study.__dict__["_joint"], _ = joint_fit(study.fit_set, study.lam, study.mu, save=study.store.child("joint"))
+    return study.__dict__["_joint"]
