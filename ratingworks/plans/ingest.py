@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingworks.operators.merge import merge_deliveries
-from ratingworks.sources.deliveries import GOOD_COLUMNS, judge_rating_lines
+from ratingworks.sources.deliveries import GOOD_COLUMNS, assess_rating_lines
 
 
 class FileLedger:
@@ -66,12 +66,12 @@ def land_deliveries(spark: SparkSession, lines: DataFrame, state: str) -> DataFr
 
 
 def apply_file(spark: SparkSession, incoming: DataFrame, state: str, name: str) -> None:
-    judged = judge_rating_lines(incoming.filter(F.col("file_name") == name)).persist()
-    good = judged.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS).drop("file_name")
-    bad = judged.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    assessed = assess_rating_lines(incoming.filter(F.col("file_name") == name)).persist()
+    good = assessed.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS).drop("file_name")
+    bad = assessed.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason")
     good.write.mode("overwrite").parquet(f"{state}/applied/file_name={name}")
     bad.write.mode("overwrite").parquet(f"{state}/rejects/file_name={name}")
-    judged.unpersist()
+    assessed.unpersist()
 
 
 def ingest_files(

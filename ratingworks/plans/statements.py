@@ -59,7 +59,7 @@ clean AS (
 )
 """
 
-RATING_LINES_JUDGED = r"""
+RATING_LINES_ASSESSED = r"""
 line_body AS (
   SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS body FROM rating_lines
 ),
@@ -74,7 +74,7 @@ line_values AS (
          CASE WHEN regexp_full_match(trim(f[4]), '[0-9]+') THEN TRY_CAST(trim(f[4]) AS BIGINT) END AS timestamp
   FROM line_fields
 ),
-judged_lines AS (
+assessed_lines AS (
   SELECT *,
          CASE WHEN trim(body) = '' THEN 'blank'
               WHEN nf <> 4 THEN 'field_count'
@@ -84,7 +84,7 @@ judged_lines AS (
   FROM line_values
 ),
 good_lines AS (
-  SELECT file_name, line_no, userId, movieId, rating, timestamp FROM judged_lines WHERE reason IS NULL
+  SELECT file_name, line_no, userId, movieId, rating, timestamp FROM assessed_lines WHERE reason IS NULL
 )
 """
 
@@ -234,7 +234,7 @@ def study_sql(final: str, rating_rows: str = "clean", with_deliveries: bool = Fa
     """The whole study as CTEs over ``rating_rows``, then ``extra`` CTEs and ``final``."""
     parts = [MOVIE_LINES_PARSED, CLEAN]
     if with_deliveries:
-        parts += [RATING_LINES_JUDGED, MERGED]
+        parts += [RATING_LINES_ASSESSED, MERGED]
     enriched = f"""
 enriched AS (
   SELECT r.userId, r.movieId, r.rating, r.timestamp, m.title, m.genres, m.year
@@ -274,10 +274,10 @@ SELECT userId, movieId, rating, timestamp, received_at, coalesce(invalid, 'super
 FROM ranked WHERE invalid IS NOT NULL OR rn > 1
 """
 
-PARSE_RATING_LINES_SQL = "WITH " + RATING_LINES_JUDGED.strip() + "\nSELECT * FROM good_lines"
+PARSE_RATING_LINES_SQL = "WITH " + RATING_LINES_ASSESSED.strip() + "\nSELECT * FROM good_lines"
 
 RATING_LINE_REJECTS_SQL = (
-    "WITH " + RATING_LINES_JUDGED.strip() + "\nSELECT file_name, line_no, line, reason FROM judged_lines WHERE reason IS NOT NULL"
+    "WITH " + RATING_LINES_ASSESSED.strip() + "\nSELECT file_name, line_no, line, reason FROM assessed_lines WHERE reason IS NOT NULL"
 )
 
 ENRICH_RATINGS_SQL = study_sql("SELECT * FROM enriched")

@@ -31,7 +31,7 @@ def _unsigned(c: Column) -> Column:
     return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
 
 
-def judge_rating_lines(lines: DataFrame) -> DataFrame:
+def assess_rating_lines(lines: DataFrame) -> DataFrame:
     """Parse each line and attach ``reason`` (null for a good line)."""
     body = strip_one_cr(F.col("line"))
     fields = F.split(body, "::|\t", -1)
@@ -61,13 +61,13 @@ def judge_rating_lines(lines: DataFrame) -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """One typed row per good line, repeated lines included."""
-    return judge_rating_lines(lines).filter(F.col("reason").isNull()).select(*GOOD_COLUMNS)
+    return assess_rating_lines(lines).filter(F.col("reason").isNull()).select(*GOOD_COLUMNS)
 
 
 def rating_line_rejects(lines: DataFrame) -> DataFrame:
     """One row per line that is not good, with the first rule it fails."""
     return (
-        judge_rating_lines(lines)
+        assess_rating_lines(lines)
         .filter(F.col("reason").isNotNull())
         .select("file_name", "line_no", "line", "reason")
     )

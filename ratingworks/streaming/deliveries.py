@@ -1,7 +1,7 @@
 """Continuous ingest of delivered rating files.
 
 The source is a folder of delivered files, each stored as Parquet rows
-``(file_name, line_no, line)``.  Each micro-batch judges its lines by the rules
+``(file_name, line_no, line)``.  Each micro-batch assesses its lines by the rules
 of :mod:`ratingworks.sources.deliveries` and writes the good lines and the
 quarantined ones to their own ``batch_id`` partitions, so a restart after a
 stop neither loses nor repeats a line.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingworks.sources.deliveries import GOOD_COLUMNS, judge_rating_lines
+from ratingworks.sources.deliveries import GOOD_COLUMNS, assess_rating_lines
 from ratingworks.sources.schemas import RATING_LINES
 from ratingworks.streaming.tables import read_log, write_batch
 
@@ -36,12 +36,12 @@ def ingest_rating_lines(
     good, rejects = f"{root}/good", f"{root}/rejects"
 
     def process(df: DataFrame, bid: int) -> None:
-        judged = judge_rating_lines(df).persist()
-        write_batch(judged.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS), good, bid)
+        assessed = assess_rating_lines(df).persist()
+        write_batch(assessed.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS), good, bid)
         write_batch(
-            judged.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"), rejects, bid
+            assessed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason"), rejects, bid
         )
-        judged.unpersist()
+        assessed.unpersist()
 
     writer = (
         read_deliveries(spark, folder, files_per_trigger)

@@ -87,8 +87,8 @@ def test_delivery_line_rules(spark):
         "1::2::0::1700000000": "bad_rating",
     }
     df = spark.createDataFrame([("f1", i, t) for i, t in enumerate(texts)], "file_name string, line_no bigint, line string")
-    judged = {r["line"]: r["reason"] for r in deliveries.judge_rating_lines(df).collect()}
-    assert judged == texts
+    assessed = {r["line"]: r["reason"] for r in deliveries.assess_rating_lines(df).collect()}
+    assert assessed == texts
     good = deliveries.parse_rating_lines(df).collect()
     bad = deliveries.rating_line_rejects(df).collect()
     assert len(good) + len(bad) == len(texts)
