@@ -495,3 +495,5 @@ REFRESH_RESULTS_AFTER_DELIVERY_SQL = study_sql(
 )
 
 RESUME_RATING_LINE_INGEST_SQL = MERGE_RATING_LINES_SQL
+
+LEARNED_RATING_PREDICTIONS_SQL = study_sql("SELECT userId, movieId, pred FROM predictions WHERE pred IS NOT NULL")

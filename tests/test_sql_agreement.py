@@ -55,6 +55,7 @@ CASES = {
     "validation_rmse": sql.VALIDATION_RMSE_SQL,
     "validation_rmse_by_year": sql.VALIDATION_RMSE_BY_YEAR_SQL,
     "results_table": sql.RESULTS_TABLE_SQL,
+    "learned_rating_predictions": sql.LEARNED_RATING_PREDICTIONS_SQL,
     "movie_leaderboard": sql.MOVIE_LEADERBOARD_SQL,
     "recommend_top10": sql.RECOMMEND_TOP10_SQL,
     "merge_rating_lines": sql.MERGE_RATING_LINES_SQL,
