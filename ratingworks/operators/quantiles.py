@@ -107,13 +107,18 @@ def interpolation_ranks(n: int, p: float) -> tuple[int, int, float]:
 
 
 def exact_quantiles(
-    df: DataFrame, columns: list[str], probs: list[float], buckets: int = BUCKETS
+    df: DataFrame, columns: list[str], probs: list[float], buckets: int = BUCKETS, stats: dict | None = None
 ) -> dict[str, list[float | None]]:
     """Linear-interpolated quantiles of each column over its non-null values.
 
-    Returns ``{column: [q(p) for p in probs]}``; a column without values gives nulls.
+    Returns ``{column: [q(p) for p in probs]}``; a column without values gives
+    nulls.  ``stats``, when given, receives each column's count, minimum and
+    maximum.
     """
-    stats = column_stats(df, columns)
+    found = column_stats(df, columns)
+    if stats is not None:
+        stats.update(found)
+    stats = found
     wanted: dict[str, list[int]] = {}
     for c in columns:
         n = stats[c][0]

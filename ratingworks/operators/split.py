@@ -23,7 +23,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingworks.operators.quantiles import exact_quantiles
+from ratingworks.operators.quantiles import column_stats, exact_quantiles
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 ID_COLUMNS = ("userId", "movieId")
@@ -33,9 +33,12 @@ ROWS_PER_PREFIX = 4096
 MAX_PREFIX = 5
 
 
-def rating_breaks(df: DataFrame, value_col: str = "rating") -> list[float]:
-    """The distinct values among the 0, 25, 50, 75 and 100% quantiles, ascending."""
-    qs = exact_quantiles(df, [value_col], QUARTILES)[value_col]
+def rating_breaks(df: DataFrame, value_col: str = "rating", stats: dict | None = None) -> list[float]:
+    """The distinct values among the 0, 25, 50, 75 and 100% quantiles, ascending.
+
+    ``stats``, when given, receives the column's count, minimum and maximum.
+    """
+    qs = exact_quantiles(df, [value_col], QUARTILES, stats=stats)[value_col]
     return sorted({q for q in qs if q is not None})
 
 
@@ -85,24 +88,30 @@ def stratified_sample(
     ``df`` is read several times (quantiles, counts, the flagging pass), so it
     should be a stored table rather than a long lineage.
     """
+    stats: dict = {}
     if breaks is None:
-        breaks = rating_breaks(df, value_col)
+        breaks = rating_breaks(df, value_col, stats)
+    total = stats[value_col][0] if stats else column_stats(df, [value_col])[value_col][0]
     keyed = df.withColumn("stratum", stratum_of(F.col(value_col), breaks)).withColumn(
         "_h", sample_order_key(salt, id_cols)
     )
-    sizes = {r["stratum"]: r["count"] for r in keyed.groupBy("stratum").count().collect()}
-    if not sizes:
+    if not total:
         return df.withColumn("stratum", F.lit(None).cast("int")).withColumn("sampled", F.lit(False))
-    take = {s: sample_size(n, pct) for s, n in sizes.items()}
-    plen = prefix_length(max(sizes.values()))
+    plen = prefix_length(total)
     keyed = keyed.withColumn("_p", F.substring("_h", 1, plen))
 
+    share = Fraction(str(pct))
     running = Window.partitionBy("stratum").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("stratum")
+    # ceil(n * pct / 100) in integer arithmetic, with pct = a / b.
+    top = F.sum("count").over(whole) * F.lit(share.numerator) + F.lit(100 * share.denominator - 1)
+    div = F.lit(100 * share.denominator)
+    take = ((top - F.pmod(top, div)) / div).cast("long")
     per_prefix = (
         keyed.groupBy("stratum", "_p")
         .count()
         .withColumn("_before", F.coalesce(F.sum("count").over(running), F.lit(0)))
-        .withColumn("_take", _case(F.col("stratum"), take, 0))
+        .withColumn("_take", take)
     )
     cuts = {
         r["stratum"]: (r["_p"], r["_take"] - r["_before"])
