@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ratingworks.operators.merge import merge_deliveries
 from ratingworks.sources.deliveries import GOOD_COLUMNS, assess_rating_lines
 
+GOOD_SCHEMA = "file_name string, line_no bigint, userId bigint, movieId bigint, rating double, timestamp bigint"
+
 
 class FileLedger:
     """Markers of finished files in a folder, written by atomic rename."""
@@ -103,9 +105,7 @@ def merged_ratings(spark: SparkSession, clean: DataFrame, state: str, ledger: Fi
     ledger = ledger or FileLedger(spark, f"{state}/ledger")
     recorded = sorted(ledger.recorded())
     if not recorded:
-        return merge_deliveries(clean, clean.limit(0).select(*[F.lit(None).cast(t).alias(c) for c, t in (
-            ("file_name", "string"), ("line_no", "bigint"), ("userId", "bigint"), ("movieId", "bigint"),
-            ("rating", "double"), ("timestamp", "bigint"))]))
+        return merge_deliveries(clean, spark.createDataFrame([], GOOD_SCHEMA))
     applied = spark.read.option("basePath", f"{state}/applied").parquet(f"{state}/applied")
     good = applied.filter(F.col("file_name").isin(recorded))
     return merge_deliveries(clean, good)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratingworks.operators import approx, explore, joint, merge, recommend, tuning
 from ratingworks.operators import model as bias
 from ratingworks.plans import ingest
-from ratingworks.plans.study import RatingStudy, joint_model
+from ratingworks.plans.study import RatingStudy
 from ratingworks.sources import catalogue, deliveries, landed
 
 
@@ -363,13 +363,12 @@ def resume_rating_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def joint_penalized_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     study = open_study(spark, data_dir)
-    model = joint_model(study)
-    return study.store.save(joint.effect_rows(model), "joint_effects")
+    return study.store.save(joint.effect_rows(study.joint_model), "joint_effects")
 
 
 def joint_biases_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     study = open_study(spark, data_dir)
-    scored = joint_model(study).transform(study.validation)
+    scored = study.joint_model.transform(study.validation)
     return scored.agg(bias.rmse(scored).alias("rmse"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ratingworks.operators import model as bias
 from ratingworks.operators import split, tuning
+from ratingworks.operators.joint import joint_fit
 from ratingworks.operators.prepare import ENRICHED_COLUMNS, enrich
 from ratingworks.plans.store import TableStore
 from ratingworks.sources import catalogue, landed
@@ -166,6 +167,12 @@ class RatingStudy:
     def _save_final(self, df: DataFrame, name: str) -> DataFrame:
         return self.store.save(df, f"final_{name}")
 
+    @cached_property
+    def joint_model(self) -> bias.BiasModel:
+        """The four effects solved jointly on the training rows at the chosen penalty."""
+        model, _ = joint_fit(self.fit_set, self.lam, self.mu, save=self.store.child("joint"))
+        return model
+
     @cached_property
     def predictions(self) -> DataFrame:
         scored = self.final_model.transform(self.validation)
@@ -190,11 +197,3 @@ class RatingStudy:
         )
         return self.store.save(table, "results")
 
-
-def joint_model(study: RatingStudy) -> bias.BiasModel:
-    """The jointly solved four-effect model on the training rows, at the chosen penalty (solved once per study)."""
-    from ratingworks.operators.joint import joint_fit
-
-    if "_joint" not in study.__dict__:
-        study.__dict__["_joint"], _ = joint_fit(study.fit_set, study.lam, study.mu, save=study.store.child("joint"))
-    return study.__dict__["_joint"]
