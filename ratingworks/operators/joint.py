@@ -66,13 +66,15 @@ def joint_fit(
     effects=EFFECTS,
     rating: str = "rating",
     tol: float = 1e-8,
+    step_tol: float = 1e-8,
     max_iter: int = 1000,
     save: Saver | None = None,
 ) -> tuple[BiasModel, int]:
     """Return the jointly fitted model and the number of iterations it took.
 
     Stops when the preconditioned residual norm falls below ``tol`` times its
-    starting value.  ``lambda`` must be positive for a unique solution.  The
+    starting value, or when three steps in a row move no value by more than
+    ``step_tol``.  ``lambda`` must be positive for a unique solution.  The
     state is stored every iteration (by default in a fresh
     :class:`~ratingworks.plans.store.TableStore`); without that, each
     iteration's plan would embed all earlier ones.
@@ -103,6 +105,7 @@ def joint_fit(
     rz = _dot(state, "r", "z")
     first = rz
     it = 0
+    calm = 0
     while it < max_iter and rz > tol * tol * first and rz > 0:
         it += 1
         ap = _scatter(_apply_vector(rows, state, "p", effects), F.col("_s"), effects)
@@ -114,6 +117,7 @@ def joint_fit(
             F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rr"),
             F.sum(F.col("r") * F.col("q") / F.col("d")).alias("rq"),
             F.sum(F.col("q") * F.col("q") / F.col("d")).alias("qq"),
+            F.max(F.abs("p")).alias("pmax"),
         ).first()
         alpha = rz / sums["pq"]
         rz_new = max(sums["rr"] - 2 * alpha * sums["rq"] + alpha * alpha * sums["qq"], 0.0)
@@ -132,6 +136,9 @@ def joint_fit(
             f"joint_state_{it}",
         )
         rz = rz_new
+        calm = calm + 1 if abs(alpha) * sums["pmax"] <= step_tol else 0
+        if calm >= 3:
+            break
     tables = {}
     for key, name in effects:
         typed = start.tables[name].schema[key].dataType

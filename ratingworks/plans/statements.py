@@ -497,3 +497,12 @@ REFRESH_RESULTS_AFTER_DELIVERY_SQL = study_sql(
 RESUME_RATING_LINE_INGEST_SQL = MERGE_RATING_LINES_SQL
 
 LEARNED_RATING_PREDICTIONS_SQL = study_sql("SELECT userId, movieId, pred FROM predictions WHERE pred IS NOT NULL")
+
+_USER_SHARE = "CAST('0x' || substr(md5('1:users:' || CAST(userId AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0"
+
+APPROX_LAMBDA_SWEEP_SQL = study_sql("SELECT * FROM sweep").replace(
+    "tune_train AS (SELECT * FROM inner_split WHERE NOT sampled),\ntune_test AS (SELECT * FROM inner_split WHERE is_holdout),",
+    f"tune_train AS (SELECT * FROM inner_split WHERE NOT sampled AND {_USER_SHARE} < 0.2),\n"
+    f"tune_test AS (SELECT * FROM inner_split WHERE is_holdout AND {_USER_SHARE} < 0.2 "
+    "AND movieId IN (SELECT movieId FROM tune_train)),",
+)

@@ -41,6 +41,7 @@ CASES = {
     "genre_ranking": sql.GENRE_RANKING_SQL,
     "model_mean": sql.MODEL_MEAN_SQL,
     "lambda_sweep": sql.LAMBDA_SWEEP_SQL,
+    "approx_lambda_sweep": sql.APPROX_LAMBDA_SWEEP_SQL,
     "model_movie_curve": sql.MODEL_MOVIE_CURVE_SQL,
     "model_movie_user_curve": sql.MODEL_MOVIE_USER_CURVE_SQL,
     "model_movie_user_genres_curve": sql.MODEL_MOVIE_USER_GENRES_CURVE_SQL,
