@@ -11,7 +11,7 @@ import numpy as np
 
 # selector, integers in the word, bits of each
 LAYOUTS = (
-    (0, 240, 0), (2, 60, 1), (3, 30, 2), (4, 20, 3), (5, 15, 4), (6, 12, 5), (7, 10, 6), (8, 8, 7),
+    (0, 120, 0), (2, 60, 1), (3, 30, 2), (4, 20, 3), (5, 15, 4), (6, 12, 5), (7, 10, 6), (8, 8, 7),
     (9, 7, 8), (10, 6, 10), (11, 5, 12), (12, 4, 15), (13, 3, 20), (14, 2, 30), (15, 1, 60),
 )
 ESCAPE = 1
@@ -25,14 +25,14 @@ def encode(values: np.ndarray) -> np.ndarray:
     """Pack unsigned integers; each word takes as many of the next ones as fit."""
     values = np.ascontiguousarray(values, np.uint64)
     n = len(values)
-    position = np.arange(n)
+    # Bits of the largest of the next 1, 2, 3, ... integers; what lies beyond the end has none.
+    widest = {1: np.concatenate([np.frexp(values.astype(float))[1], np.zeros(120)]).astype(np.uint8)}
     selector = np.full(n, ESCAPE, np.uint8)
-    unset = np.ones(n, bool)
-    for code, count, bits in LAYOUTS:
-        large = np.where(values >> np.uint64(bits) > 0, position, n + 240)
-        fits = unset & (np.minimum.accumulate(large[::-1])[::-1] - position >= count)
-        selector[fits] = code
-        unset &= ~fits
+    for code, count, bits in reversed(LAYOUTS):
+        if count not in widest:
+            half = max(k for k in widest if 2 * k >= count)
+            widest[count] = np.maximum(widest[half], np.append(widest[half][count - half :], np.zeros(count - half, np.uint8)))
+        selector[widest[count][:n] <= bits] = code
     steps, chosen, at = PER_WORD[selector].tolist(), [], 0
     while at < n:
         chosen.append(at)
@@ -42,7 +42,7 @@ def encode(values: np.ndarray) -> np.ndarray:
     place = np.arange(len(starts)) + np.cumsum(codes == ESCAPE) - (codes == ESCAPE)
     out = np.zeros(len(starts) + int((codes == ESCAPE).sum()), np.uint64)
     out[place] = codes.astype(np.uint64) << np.uint64(60)
-    padded = np.concatenate([values, np.zeros(240, np.uint64)])
+    padded = np.concatenate([values, np.zeros(120, np.uint64)])
     for code, count, bits in LAYOUTS[1:]:
         own = codes == code
         for k in range(count if own.any() else 0):

@@ -8,8 +8,13 @@ before a block in its shard, so any block can be decoded by itself.
 
 from __future__ import annotations
 
+import json
 import os
+import string
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -19,10 +24,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingworks.llm import simple8b
-from ratingworks.llm.words import slices, split_words
+from ratingworks.llm.words import SEPARATORS, Words, find_words, slices, text_bytes
 
 BLOCK_IDS = 1 << 16  # a block ends with the document that reaches this many ids
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+BLANK, OTHER, LETTER, MARK = 0, 1, 3, 7  # only a letter and a mark add up to 10
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[list(SEPARATORS)] = BLANK
+KINDS[list(string.ascii_letters.encode())] = LETTER
+KINDS[[c for c in string.punctuation.encode() if c not in b"'<|>"]] = MARK
+LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BLOCKS = pa.schema([
     ("shard", pa.int32()), ("block", pa.int64()), ("first_id", pa.int64()), ("n_ids", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("packed", pa.binary()),
@@ -31,10 +42,11 @@ BLOCKS_DDL = "shard int, block bigint, first_id bigint, n_ids bigint, doc_ids ar
 
 
 class WordEncoder:
-    """Token ids of texts for a tokenizer that drops white space.
+    """Token ids of texts for a tokenizer that drops white space and case.
 
-    Such a tokenizer encodes a text as the sequence of its words, so each word is
-    encoded once and then looked up; the most recent words are kept.
+    Such a tokenizer encodes a text as the sequence of its words, and a word as its letters
+    and the marks around them, so each of these is encoded once and then looked up.  Words of
+    plain lower-case letters skip the steps that clean and cut a text.
     """
 
     def __init__(self, tokenizer: str):
@@ -42,22 +54,43 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        steps = json.loads(tokenizer)
+        steps["normalizer"], steps["pre_tokenizer"] = None, steps["pre_tokenizer"]["pretokenizers"][-1]
+        self.speller = Tokenizer.from_str(json.dumps(steps))
         self.known: dict[int, bytes] = {}
 
+    @staticmethod
+    def units(texts: pa.Array) -> Words:
+        """Words, cut between ASCII letters and marks.  An apostrophe belongs to its letters,
+        and the brackets of special tokens to what they enclose."""
+        data, bounds = text_bytes(texts)
+        kind = KINDS[data]
+        if b"<|" not in data.tobytes():
+            data = LOWER[data]
+        cut = np.zeros(len(data), bool)
+        cut[1:] = kind[1:] + kind[:-1] == LETTER + MARK
+        return find_words(data, bounds, kind != BLANK, cut)
+
+    def spell(self, units: list[str]) -> Iterator[tuple[str, bytes]]:
+        plain = [u for u in units if u.isalpha() and u == u.lower() and is_normalized("NFC", u)]
+        others = list(set(units) - set(plain))
+        for tokenizer, chosen in ((self.speller, plain), (self.tokenizer, others)):
+            for unit, found in zip(chosen, tokenizer.encode_batch_fast(chosen, add_special_tokens=False)):
+                yield unit, array("I", found.ids).tobytes()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
-        words = split_words(texts)
-        codes, distinct = pd.factorize(words.hash)
+        units = self.units(texts)
+        codes, distinct = pd.factorize(units.hash)
         example = np.empty(len(distinct), np.int64)
         example[codes[::-1]] = np.arange(len(codes))[::-1]
         distinct = distinct.tolist()
         new = [k for k, h in enumerate(distinct) if h not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known, new = {}, range(len(distinct))
-        data = words.data.tobytes()
-        spelled = [data[words.start[i] : words.end[i]].decode() for i in example[new]]
-        for k, found in zip(new, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            self.known[distinct[k]] = np.array(found.ids, "<u4").tobytes()
+        data = units.data.tobytes()
+        spelled = {data[units.start[i] : units.end[i]].decode(): distinct[k] for k, i in zip(new, example[new])}
+        self.known.update((spelled[unit], ids) for unit, ids in self.spell(list(spelled)))
         encoded = [self.known[h] for h in distinct]
         ids = np.frombuffer(b"".join(encoded), "<u4")
         size = np.array([len(x) // 4 for x in encoded], np.int64)
@@ -65,12 +98,18 @@ class WordEncoder:
         size = size[codes]
         ends = np.concatenate([[0], np.cumsum(size)])
         out = ids[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], size)]
-        return out, np.diff(ends[np.append(words.first, len(codes))])
+        return out, np.diff(ends[np.append(units.first, len(codes))])
+
+
+@cache
+def shared_encoder(tokenizer: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, so that they share the words it knows."""
+    return WordEncoder(tokenizer)
 
 
 def _encode_blocks(tokenizer: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block, first = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0, 0
+        encoder, shard, block, first = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         for batch in slices(batches, 4 << 20):
             ids, counts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id)

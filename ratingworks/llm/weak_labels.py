@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from ratingworks.llm.linear import fit_logistic, sigmoid
 from ratingworks.llm.samples import sample_texts
 from ratingworks.llm.text_stats import CLASSES, repeated_words, text_stats
-from ratingworks.llm.words import SEPARATORS, Words, slices, split_words, text_bytes
+from ratingworks.llm.words import SEPARATORS, find_words, slices, split_words, text_bytes
 
 DIMENSIONS = 512
 POOR, SILENT, FINE = 0, 1, 2
@@ -90,12 +90,7 @@ def shape_features(texts: pa.Array) -> np.ndarray:
     kept = np.concatenate([[True], shape[1:] != shape[:-1]])[: len(shape)]
     kept[bounds[:-1][bounds[:-1] < len(shape)]] = True
     squeezed, edges = shape[kept], np.concatenate([[0], np.cumsum(kept)])[bounds]
-    inside = ~np.isin(squeezed, SEPARATORS)
-    edge = np.zeros(len(squeezed) + 1, bool)
-    edge[edges] = True
-    start = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate([[False], inside[:-1]])[: len(inside)]))
-    end = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]])[: len(inside)])) + 1
-    shapes = Words(squeezed, edges, start, end)
+    shapes = find_words(squeezed, edges, ~np.isin(squeezed, SEPARATORS))
     cell = shapes.doc * DIMENSIONS + (shapes.hash % np.uint64(DIMENSIONS - 2)).astype(np.int64)
     features = np.bincount(cell, minlength=len(texts) * DIMENSIONS).reshape(len(texts), DIMENSIONS).astype(float)
     words = split_words(texts)

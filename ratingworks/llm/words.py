@@ -137,15 +137,21 @@ class Words:
         return np.concatenate([hashes, mix(whole + np.uint64(1))])[order], at[order]
 
 
-def split_words(texts: pa.Array, separators: Iterable[int] = SEPARATORS) -> Words:
-    data, bounds = text_bytes(texts)
-    inside = np.ones(256, bool)
-    inside[list(separators)] = False
-    inside = inside[data]
+def find_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, cut: np.ndarray | None = None) -> Words:
+    """Words are the runs of bytes that are ``inside``, cut where a text begins and before each byte in ``cut``."""
     edge = np.zeros(len(data) + 1, bool)
+    if cut is not None:
+        edge[:-1] = cut
     edge[bounds] = True
     before = np.concatenate([[False], inside[:-1]])[: len(data)]
     after = np.concatenate([inside[1:], [False]])[: len(data)]
     start = np.flatnonzero(inside & (~before | edge[:-1]))
     end = np.flatnonzero(inside & (~after | edge[1:])) + 1
     return Words(data, bounds, start, end)
+
+
+def split_words(texts: pa.Array, separators: Iterable[int] = SEPARATORS) -> Words:
+    data, bounds = text_bytes(texts)
+    inside = np.ones(256, bool)
+    inside[list(separators)] = False
+    return find_words(data, bounds, inside[data])
