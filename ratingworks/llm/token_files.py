@@ -167,7 +167,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))  # a row per written partition
     before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
     shards = shards.select("shard", before.alias("before"))
-    placed = blocks.join(shards, "shard").withColumn("first_id", F.col("first_id") + F.col("before"))
+    placed = blocks.join(F.broadcast(shards), "shard").withColumn("first_id", F.col("first_id") + F.col("before"))
     return placed.select("first_id", "n_ids", "doc_ids", "counts", "packed").mapInArrow(
         _decode_blocks, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
     )
