@@ -104,6 +104,5 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of the four fifths that aren't held out."""
     docs, held_out = read(spark, data_dir, "documents"), id_remainder(5) == 0
-    labels = read(spark, data_dir, "labels").filter(~held_out & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.join(labels, "doc_id")))
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")

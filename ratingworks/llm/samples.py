@@ -11,16 +11,23 @@ def text_position(*columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
 
 
-def sample_texts(docs: DataFrame, rows: int, by: str | None = None) -> DataFrame:
-    """Different non-null texts of ``docs``, about ``rows`` at most, or as many for each value of ``by``.
+def sample_rows(rows: DataFrame, size: int, by: str, key: str) -> DataFrame:
+    """About ``size`` rows for each value of ``by``, or all if there are fewer, chosen by the hash of ``key``.
+
+    ``by`` takes few values, such as languages or labels; rows in which it is null are left out.
+    """
+    totals = rows.filter(F.col(by).isNotNull()).groupBy(by).agg((F.lit(float(size)) / F.count("*")).alias("share_of_group"))
+    chosen = rows.join(F.broadcast(totals), by).filter(text_position(key) < F.col("share_of_group"))
+    return chosen.drop("share_of_group")
+
+
+def sample_texts(docs: DataFrame, size: int, by: str | None = None) -> DataFrame:
+    """Different non-null texts of ``docs``, about ``size`` at most, or as many for each value of ``by``.
 
     A text is chosen by its own hash, so its copies are chosen or left together and
-    then count once.  Values of ``by`` that are null are left out.
+    then count once.
     """
     docs = docs.filter("text IS NOT NULL")
-    if by is None:
-        share = F.lit(rows / max(rows, docs.count()))
-        return docs.filter(text_position("text") < share).dropDuplicates(["text"])
-    totals = docs.filter(F.col(by).isNotNull()).groupBy(by).agg((F.lit(float(rows)) / F.count("*")).alias("share_of_group"))
-    chosen = docs.join(totals, by).filter(text_position("text") < F.col("share_of_group"))
-    return chosen.drop("share_of_group").dropDuplicates(["text", by])
+    if by is not None:
+        return sample_rows(docs, size, by, "text").dropDuplicates(["text", by])
+    return docs.filter(text_position("text") < F.lit(size / max(size, docs.count()))).dropDuplicates(["text"])

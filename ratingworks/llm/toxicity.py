@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingworks.llm.linear import fit_logistic, sigmoid
-from ratingworks.llm.samples import sample_texts
+from ratingworks.llm.samples import sample_rows
 from ratingworks.llm.words import slices
 from ratingworks.plans.store import TableStore
 
@@ -107,15 +107,19 @@ def choose_entries(counts: list[tuple[str, int, int]], toxic: int, other: int, l
     return entries
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = 10000, exceptions: Iterable[str] = (), store: TableStore | None = None) -> Lexicon:
-    """Learn a lexicon from ``labelled`` (``text, toxic``), from about ``sample`` texts of each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10000, exceptions: Iterable[str] = (), store: TableStore | None = None) -> Lexicon:
+    """Learn a lexicon from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``), from about ``sample``
+    documents of each label.
 
-    ``exceptions`` are further phrases that aren't toxic though an entry begins them.  Rows
-    without a text or label are ignored; without both labels, every text scores alike.
+    ``exceptions`` are further phrases that aren't toxic though an entry begins them.  A
+    document labelled twice is toxic if either label says so; rows without a text or label are
+    ignored.  Without both labels, every text scores alike.
     """
-    store = store or TableStore(labelled.sparkSession)
-    rows = labelled.filter("toxic IN (0, 1)").select("text", F.col("toxic").cast("bigint").alias("toxic"))
-    texts = store.save(sample_texts(rows, sample, "toxic"), "labelled_texts")
+    store = store or TableStore(docs.sparkSession)
+    labels = labels.filter("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
+    chosen = F.broadcast(sample_rows(labels, sample, "toxic", "doc_id"))  # two samples at most
+    rows = docs.select("doc_id", "text").filter("text IS NOT NULL").join(chosen, "doc_id")
+    texts = store.save(rows.select("text", "toxic").distinct(), "labelled_texts")
     size = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     counts = texts.mapInArrow(_count_entries, "entry string, toxic bigint, other bigint").groupBy("entry")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).filter("toxic >= 3 OR other >= 3")
