@@ -28,7 +28,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return mix_sources(docs).drop("copy")
+    return mix_sources(docs).select(*docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, e
 def mix_sources(
     docs: DataFrame, weights: dict[str, float] | None = None, epochs: float = 1.0, seed: int = 0, store: TableStore | None = None
 ) -> DataFrame:
-    """Copies of the rows of ``docs`` in random order, with all columns and ``copy``, counted from 1.
+    """Copies of the rows of ``docs`` in random order, with all columns and ``copy``, counted from 1
+    (a column of that name is replaced).
 
     See :func:`repetition_rates` for ``weights`` and ``epochs``.  Rows that repeat both id and
     text are copied alike.  A missing text adds no length but is copied like the others of
@@ -74,4 +75,4 @@ def mix_sources(
     drawn = joined.withColumn("mix_copies", copies).filter("mix_copies > 0")
     copied = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
     placed = copied.withColumn("mix_place", text_position("mix_key", "copy"))
-    return placed.repartition("mix_place").sortWithinPartitions("mix_place").select(*docs.columns, "copy")
+    return placed.repartition("mix_place").sortWithinPartitions("mix_place").select(*[c for c in docs.columns if c != "copy"], "copy")
