@@ -1,160 +1,179 @@
 """The four bias effects solved jointly as one penalized least-squares problem.
 
 Minimizes ``sum (rating - mu - b_m - b_u - b_g - b_y)^2 + lambda * sum b^2``.
-With ``A`` the rating-by-key incidence matrix (four ones per row) this is the
-linear system ``(A'A + lambda I) b = A'(rating - mu)``, solved by conjugate
-gradients with the diagonal ``n_key + lambda`` as preconditioner, starting from
-the sequential fit.
-
-Every vector is a DataFrame of ``(effect, key, value)`` with the key as text, so
-the unknowns stay distributed however many users there are.  One iteration is
-one pass over the rating rows (``A p``: four lookups, then ``A'``: one
-aggregation of the four exploded keys) plus a few scalar products; the state is
-stored every iteration, so the lineage stays one step long.
+
+Given the other effects, every user effect is a shrunken mean, so the users drop out of
+the system exactly and only the catalogue's side is left: movies, genres and years.
+Its vectors fit on the driver, as the catalogue doesn't grow with the ratings.  The
+system is solved by conjugate gradients; a step sends the catalogue's effects to the
+stored ratings of each user and adds up what returns per movie.  The preconditioner
+solves movies, genres and years among themselves, which is what would converge slowly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.operators.model import EFFECTS, BiasModel, Saver, fit
+from ratingworks.operators.model import BiasModel, Saver
+from ratingworks.plans.store import TableStore
 
 JOINT_EFFECT_NAMES = {"b_m": "movie", "b_u": "user", "b_g": "genres", "b_y": "year"}
-
-
-def _key_columns(effects) -> list[str]:
-    return [f"_k{i}" for i in range(len(effects))]
-
-
-def _rows(df: DataFrame, mu: float, effects, rating: str) -> DataFrame:
-    cols = [F.col(k).cast("string").alias(f"_k{i}") for i, (k, _) in enumerate(effects)]
-    return df.select(*cols, (F.col(rating) - F.lit(mu)).alias("_y"))
-
-
-def _scatter(rows: DataFrame, value: F.Column, effects) -> DataFrame:
-    """``A'`` of a per-row value: the sum per (effect, key)."""
-    pairs = F.array(
-        *[F.struct(F.lit(name).alias("effect"), F.col(f"_k{i}").alias("key")) for i, (_, name) in enumerate(effects)]
-    )
-    return (
-        rows.select(F.explode(pairs).alias("_e"), value.alias("_v"))
-        .groupBy("_e.effect", "_e.key")
-        .agg(F.sum("_v").alias("v"), F.count(F.lit(1)).alias("n"))
-    )
-
-
-def _apply_vector(rows: DataFrame, vec: DataFrame, col: str, effects) -> DataFrame:
-    """Rows with ``_s = sum of vec[col] over the row's four keys``."""
-    out = rows
-    total = F.lit(0.0)
-    for i, (_, name) in enumerate(effects):
-        part = vec.filter(F.col("effect") == name).select(F.col("key").alias(f"_j{i}"), F.col(col).alias(f"_p{i}"))
-        out = out.join(part, out[f"_k{i}"].eqNullSafe(part[f"_j{i}"]), "left").drop(f"_j{i}")
-        total = total + F.coalesce(F.col(f"_p{i}"), F.lit(0.0))
-    return out.withColumn("_s", total)
-
-
-def _dot(df: DataFrame, a: str, b: str) -> float:
-    return df.agg(F.sum(F.col(a) * F.col(b))).first()[0] or 0.0
-
-
-def joint_fit(
-    df: DataFrame,
-    lam: float,
-    mu: float,
-    effects=EFFECTS,
-    rating: str = "rating",
-    tol: float = 1e-8,
-    step_tol: float = 1e-8,
-    max_iter: int = 1000,
-    save: Saver | None = None,
-) -> tuple[BiasModel, int]:
-    """Return the jointly fitted model and the number of iterations it took.
-
-    Stops when the preconditioned residual norm falls below ``tol`` times its
-    starting value, or when three steps in a row move no value by more than
-    ``step_tol``.  ``lambda`` must be positive for a unique solution.  The
-    state is stored every iteration (by default in a fresh
-    :class:`~ratingworks.plans.store.TableStore`); without that, each
-    iteration's plan would embed all earlier ones.
+ITEM_KEYS = {"b_m": "movieId", "b_g": "genres", "b_y": "year"}
+LEAST_PENALTY = 1e-6  # as the penalty falls to 0, the solution tends to the one of least norm
+
+
+class Catalogue:
+    """The sides of the system that belong to movies; ``items`` has a row per movie, genres and year that occur together."""
+
+    def __init__(self, items: pd.DataFrame, lam: float):
+        self.count, self.lam = items["n"].to_numpy(float), lam
+        self.codes, self.keys = [], []
+        for key in ITEM_KEYS.values():
+            codes, keys = pd.factorize(items[key], use_na_sentinel=False)
+            self.codes.append(codes + sum(map(len, self.keys)))
+            self.keys.append(keys)
+        self.movies, self.size = len(self.keys[0]), sum(map(len, self.keys))
+        self._prepare()
+
+    def gather(self, effects: np.ndarray) -> np.ndarray:
+        """The sum of each item's effects."""
+        return sum(effects[c] for c in self.codes)
+
+    def scatter(self, values: np.ndarray) -> np.ndarray:
+        """The sum of its items' values for each effect."""
+        return sum(np.bincount(c, values, self.size) for c in self.codes)
+
+    def _prepare(self) -> None:
+        movie, *rest = self.codes
+        rest = [c - self.movies for c in rest]
+        small = np.zeros((self.size - self.movies,) * 2)
+        self.own = np.bincount(movie, self.count, self.movies) + self.lam
+        for a in rest:
+            for b in rest:
+                np.add.at(small, (a, b), self.count)
+        rows = pd.DataFrame({"movie": movie, "item": np.arange(len(movie))})
+        pairs = rows.merge(rows, on="movie")
+        i, j = pairs["item_x"].to_numpy(), pairs["item_y"].to_numpy()
+        weight = self.count[i] * self.count[j] / self.own[pairs["movie"]]
+        for a in rest:
+            for b in rest:
+                np.subtract.at(small, (a[i], b[j]), weight)
+        self.inverse = np.linalg.inv(small + self.lam * np.eye(len(small)))
+
+    def precondition(self, r: np.ndarray) -> np.ndarray:
+        """Solve the system without users."""
+        movie, *rest = self.codes
+        first = r[: self.movies] / self.own
+        carried = sum(np.bincount(c, self.count * first[movie], self.size) for c in rest)[self.movies :]
+        effects = np.concatenate([np.zeros(self.movies), self.inverse @ (r[self.movies :] - carried)])
+        back = np.bincount(movie, self.count * sum(effects[c] for c in rest), self.movies)
+        effects[: self.movies] = first - back / self.own
+        return effects
+
+
+def conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, precondition: Callable, lam: float, max_iter: int
+) -> tuple[np.ndarray, int]:
+    """Solve a system whose eigenvalues are ``lam`` at least, until no value can be off by more than 1e-5.
+
+    With a very small ``lam`` that can't be shown in double precision; then the residual
+    has to fall by 13 digits.  Raises if ``max_iter`` steps don't suffice.
     """
-    if save is None:
-        from ratingworks.plans.store import TableStore
-
-        save = TableStore(df.sparkSession)
-    lam = float(lam)
-    start = fit(df, lam, mu=mu, effects=effects, rating=rating, save=save)
-    rows = save(_rows(df, mu, effects, rating), "joint_rows")
-    x0 = None
-    for i, (key, name) in enumerate(effects):
-        t = start.tables[name].select(F.lit(name).alias("effect"), F.col(key).cast("string").alias("key"), F.col(name).alias("x"))
-        x0 = t if x0 is None else x0.unionByName(t)
-    # Residual r = A'(y - A x0) - lambda x0 and the diagonal n + lambda.
-    fitted = _apply_vector(rows, x0, "x", effects)
-    grad = _scatter(fitted, F.col("_y") - F.col("_s"), effects)
-    state = x0.join(grad, ["effect", "key"]).select(
-        "effect",
-        "key",
-        "x",
-        (F.col("n") + F.lit(lam)).alias("d"),
-        (F.col("v") - F.lit(lam) * F.col("x")).alias("r"),
-    )
-    state = state.withColumn("z", F.col("r") / F.col("d")).withColumn("p", F.col("z"))
-    state = save(state, "joint_state_0")
-    rz = _dot(state, "r", "z")
-    first = rz
-    it = 0
-    calm = 0
-    while it < max_iter and rz > tol * tol * first and rz > 0:
-        it += 1
-        ap = _scatter(_apply_vector(rows, state, "p", effects), F.col("_s"), effects)
-        q = save(ap.select("effect", "key", F.col("v").alias("ap")), f"joint_ap_{it}")
-        step = state.join(q, ["effect", "key"]).withColumn("q", F.col("ap") + F.lit(lam) * F.col("p"))
-        # With r' = r - alpha q and z' = r' / d:  r'.z' = rr - 2 alpha rq + alpha^2 qq (each over d).
-        sums = step.agg(
-            F.sum(F.col("p") * F.col("q")).alias("pq"),
-            F.sum(F.col("r") * F.col("r") / F.col("d")).alias("rr"),
-            F.sum(F.col("r") * F.col("q") / F.col("d")).alias("rq"),
-            F.sum(F.col("q") * F.col("q") / F.col("d")).alias("qq"),
-            F.max(F.abs("p")).alias("pmax"),
-        ).first()
-        alpha = rz / sums["pq"]
-        rz_new = max(sums["rr"] - 2 * alpha * sums["rq"] + alpha * alpha * sums["qq"], 0.0)
-        beta = rz_new / rz
-        z_new = (F.col("r") - F.lit(alpha) * F.col("q")) / F.col("d")
-        state = save(
-            step.select(
-                "effect",
-                "key",
-                (F.col("x") + F.lit(alpha) * F.col("p")).alias("x"),
-                "d",
-                (F.col("r") - F.lit(alpha) * F.col("q")).alias("r"),
-                z_new.alias("z"),
-                (z_new + F.lit(beta) * F.col("p")).alias("p"),
-            ),
-            f"joint_state_{it}",
-        )
-        rz = rz_new
-        calm = calm + 1 if abs(alpha) * sums["pmax"] <= step_tol else 0
-        if calm >= 3:
-            break
-    tables = {}
-    for key, name in effects:
-        typed = start.tables[name].schema[key].dataType
-        tables[name] = state.filter(F.col("effect") == name).select(
-            F.col("key").cast(typed).alias(key), F.col("x").alias(name)
-        )
-    return BiasModel(mu, lam, tables, tuple(effects)), it
+    x, r = np.zeros_like(target), target.copy()
+    enough = max(1e-5 * lam, 1e-13 * np.linalg.norm(target))
+    p = z = precondition(r)
+    for step in range(max_iter):
+        if np.linalg.norm(r) <= enough:
+            return x, step
+        q = apply(p)
+        alpha = (r @ z) / (p @ q)
+        x, before = x + alpha * p, r @ z
+        r = r - alpha * q
+        z = precondition(r)
+        p = z + (r @ z) / before * p
+    raise RuntimeError(f"the joint model has not converged after {max_iter} steps")
+
+
+def _lists(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Items of all users end to end, each user's first place there, and their number."""
+    column = batch.column("items")
+    size = column.value_lengths().to_numpy()
+    return column.flatten().to_numpy(), np.cumsum(size) - size, size
+
+
+def joint_fit(df: DataFrame, lam: float, mu: float, max_iter: int = 300, save: Saver | None = None) -> tuple[BiasModel, int]:
+    """The jointly fitted model of ``df`` (``userId, movieId, genres, year, rating``), and the number of steps.
+
+    Null keys are one group each.  For ``lam`` 0, the solution is the one with the least sum of
+    squared effects.
+    """
+    spark, save = df.sparkSession, save or TableStore(df.sparkSession)
+    penalty = max(float(lam), LEAST_PENALTY)
+    keys = list(ITEM_KEYS.values())
+    rest = (F.col("rating") - F.lit(mu)).alias("rest")
+    items = save(df.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(rest).alias("total")), "joint_items")
+    table = items.orderBy(*keys).toPandas()  # a row per rated movie
+    catalogue = Catalogue(table, penalty)
+    numbered = spark.createDataFrame(
+        pa.Table.from_pandas(table[keys].assign(item=np.arange(len(table), dtype=np.int32)), preserve_index=False)
+    ).select(*[F.col(k).cast(df.schema[k].dataType).alias(f"_{k}") for k in keys], "item")
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    rated = df.select("userId", *keys, rest).join(numbered, same)
+    users = save(rated.groupBy("userId").agg(F.collect_list("item").alias("items"), F.sum("rest").alias("total")), "joint_users")
+
+    def through_users(effects: np.ndarray | None) -> np.ndarray:
+        """Per item, the sum over its users of their shrunken mean of ``effects``, or of their ratings if it is None."""
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            out = np.zeros(len(table))
+            for batch in batches:
+                if batch.num_rows:
+                    rows, first, size = _lists(batch)
+                    sums = batch.column("total").to_numpy() if effects is None else np.add.reduceat(effects[rows], first)
+                    out += np.bincount(rows, np.repeat(sums / (size + penalty), size), len(out))
+            hit = np.flatnonzero(out)
+            yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(out[hit])], ["item", "value"])
+
+        found = users.mapInArrow(run, "item bigint, value double").groupBy("item").agg(F.sum("value").alias("value")).toPandas()
+        out = np.zeros(len(table))
+        out[found["item"]] = found["value"]
+        return out
+
+    def apply(effects: np.ndarray) -> np.ndarray:
+        summed = catalogue.gather(effects)
+        return catalogue.scatter(catalogue.count * summed - through_users(summed)) + penalty * effects
+
+    target = catalogue.scatter(table["total"].to_numpy(float) - through_users(None))
+    effects, steps = conjugate_gradients(apply, target, catalogue.precondition, penalty, max_iter)
+    summed = catalogue.gather(effects)
+
+    def user_effects(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows, first, size = _lists(batch)
+                value = (batch.column("total").to_numpy() - np.add.reduceat(summed[rows], first)) / (size + penalty)
+                yield pa.RecordBatch.from_arrays([batch.column("userId"), pa.array(value)], ["userId", "b_u"])
+
+    tables, at = {}, 0
+    for (name, key), found in zip(ITEM_KEYS.items(), catalogue.keys):
+        values = pa.table({key: pa.Array.from_pandas(found), name: effects[at : at + len(found)]})
+        tables[name] = spark.createDataFrame(values).select(F.col(key).cast(df.schema[key].dataType).alias(key), name)
+        at += len(found)
+    tables["b_u"] = save(users.mapInArrow(user_effects, "userId bigint, b_u double"), "joint_user_effects")
+    return BiasModel(mu, float(lam), tables), steps
 
 
 def effect_rows(model: BiasModel) -> DataFrame:
     """All effects as ``(effect, key, value)`` with the key as text (null for the null group)."""
     parts = [
         model.tables[name].select(
-            F.lit(JOINT_EFFECT_NAMES.get(name, name)).alias("effect"),
-            F.col(key).cast("string").alias("key"),
-            F.col(name).alias("value"),
+            F.lit(JOINT_EFFECT_NAMES[name]).alias("effect"), F.col(key).cast("string").alias("key"), F.col(name).alias("value")
         )
         for key, name in model.effects
     ]

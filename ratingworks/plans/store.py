@@ -54,11 +54,13 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
+        """Write ``df`` to a folder of its own, so that tables saved earlier under the name stay readable."""
+        path = f"{self.path(name)}-{uuid.uuid4().hex[:12]}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         return self.save(df, name)

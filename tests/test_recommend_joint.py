@@ -40,22 +40,29 @@ def test_recommendations_equal_brute_force(train):
     assert got == sorted(want)
 
 
-def test_joint_solution_matches_dense_solve(train):
-    lam, mu = 1.5, 3.0
-    model, iterations = joint_fit(train, lam, mu)
-    rows = train.collect()
-    keys = [("movieId", "b_m"), ("userId", "b_u"), ("genres", "b_g"), ("year", "b_y")]
+@pytest.mark.parametrize("lam", [1.5, 0.25, 0.0])
+def test_joint_solution_matches_dense_solve(spark, train, lam):
+    mu = 3.0
+    rows = train.select("userId", "movieId", "rating", "genres", "year").collect()
+    rows = [tuple(r) for r in rows] + [(1, 90, 4.5, None, None), (2, 90, 1.0, None, None), (3, 91, 2.0, None, 1999), (9, 91, 5.0, None, 1999)]
+    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, genres string, year int")
+    model, steps = joint_fit(df, lam, mu)
+    columns = {"b_u": 0, "b_m": 1, "b_g": 3, "b_y": 4}
     index = {}
-    for k, name in keys:
-        for r in rows:
-            index.setdefault((name, r[k]), len(index))
+    for r in rows:
+        for name, c in columns.items():
+            index.setdefault((name, r[c]), len(index))
     a = np.zeros((len(rows), len(index)))
     for i, r in enumerate(rows):
-        for k, name in keys:
-            a[i, index[(name, r[k])]] = 1.0
-    y = np.array([r["rating"] - mu for r in rows])
-    solution = np.linalg.solve(a.T @ a + lam * np.eye(len(index)), a.T @ y)
-    for k, name in keys:
-        for r in model.tables[name].collect():
-            assert r[name] == pytest.approx(solution[index[(name, r[k])]], abs=1e-8)
-    assert iterations > 0
+        a[i, [index[name, r[c]] for name, c in columns.items()]] = 1.0
+    y = np.array([r[2] - mu for r in rows])
+    solution = np.linalg.solve(a.T @ a + lam * np.eye(len(index)), a.T @ y) if lam else np.linalg.pinv(a) @ y
+    got = {(name, r[0]): r[1] for name in columns for r in model.tables[name].collect()}
+    assert set(got) == set(index) and steps > 0
+    assert all(value == pytest.approx(solution[index[key]], abs=1e-5) for key, value in got.items())
+    assert model.transform(df).filter("pred IS NULL").count() == 0
+
+
+def test_joint_model_raises_if_it_does_not_converge(train):
+    with pytest.raises(RuntimeError, match="not converged"):
+        joint_fit(train, 1.0, 3.0, max_iter=1)
