@@ -1,115 +1,76 @@
-"""Restartable ingest of delivered rating files, one file at a time.
-
-Each delivered file is applied as a unit, in ``file_name`` order:
-
-1. the delivery lines are first landed once, partitioned by ``file_name``, so
-   applying a file reads only its own partition;
-2. a file's good lines and its quarantined lines are written to the file's own
-   partition of ``applied`` and ``rejects`` with overwrite;
-3. only then is the file recorded in the ledger, by an atomic rename of a small
-   marker file.
-
-A stop at any moment leaves at most one file written but unrecorded; a restart
-skips recorded files and rewrites that one, so nothing is lost or applied
-twice.  The merged table reads only recorded files, and because the merge rule
-is a maximum over a total order (:mod:`ratingworks.operators.merge`), the result
-does not depend on the number or timing of stops.
+"""Restartable ingest of delivered rating files.
+
+Every run looks for files that aren't applied yet.  Their lines are judged together and
+staged in one folder per file; then each folder is moved, in order of file name, into the
+table of applied lines.  The move is a single rename, which both applies the file and
+records it: a stop leaves a file either applied with all its lines, good and rejected, or
+not at all, and the next run stages what is missing again.
+
+The merge rule is a maximum over a total order (:mod:`ratingworks.operators.merge`), so the
+merged table doesn't depend on the number or timing of runs.  On a store without atomic
+renames of folders, only one run at a time may write.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingworks.operators.merge import merge_deliveries
 from ratingworks.sources.deliveries import GOOD_COLUMNS, assess_rating_lines
 
-GOOD_SCHEMA = "file_name string, line_no bigint, userId bigint, movieId bigint, rating double, timestamp bigint"
+ASSESSED = "line_no bigint, line string, userId bigint, movieId bigint, rating double, timestamp bigint, reason string, file_name string"
 
 
-class FileLedger:
-    """Markers of finished files in a folder, written by atomic rename."""
+class Folder:
+    """A folder in any file system that Spark reads."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self.folder = jvm.org.apache.hadoop.fs.Path(folder)
-        self.fs = self.folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.fs.mkdirs(self.folder)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        self.files = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.files.mkdirs(self.path)
 
-    def recorded(self) -> set[str]:
-        return {
-            s.getPath().getName()[: -len(".done")]
-            for s in self.fs.listStatus(self.folder)
-            if s.getPath().getName().endswith(".done")
-        }
+    def partitions(self) -> dict[str, object]:
+        """Paths of the partition folders by name."""
+        found = {s.getPath().getName(): s.getPath() for s in self.files.listStatus(self.path) if s.isDirectory()}
+        return {name: path for name, path in sorted(found.items()) if "=" in name}
 
-    def record(self, name: str) -> None:
-        final = self._jvm.org.apache.hadoop.fs.Path(self.folder, f"{name}.done")
-        temp = self._jvm.org.apache.hadoop.fs.Path(self.folder, f".{name}.pending")
-        out = self.fs.create(temp, True)
-        out.write(bytearray(name.encode("utf-8")))
-        out.close()
-        if not self.fs.rename(temp, final) and not self.fs.exists(final):
-            raise OSError(f"could not record {name}")
 
+def applied_lines(spark: SparkSession, state: str) -> DataFrame:
+    """Every line of the applied files, with ``reason`` for the rejected ones."""
+    return spark.read.schema(ASSESSED).parquet(Folder(spark, f"{state.rstrip('/')}/applied").path.toString())
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
+def apply_new_files(spark: SparkSession, lines: DataFrame, state: str, stop_after: int | None = None) -> int:
+    """Apply the files of ``lines`` that aren't yet, or the first ``stop_after`` of them; returns how many."""
+    applied = Folder(spark, f"{state}/applied")
+    known = applied_lines(spark, state).select("file_name").distinct()
+    new = assess_rating_lines(lines.join(known, "file_name", "left_anti"))
+    staged = f"{state}/staged-{uuid.uuid4().hex}"
+    new.repartition("file_name").write.partitionBy("file_name").parquet(staged)
+    waiting = list(Folder(spark, staged).partitions().items())[:stop_after]
+    for name, path in waiting:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(applied.path, name)
+        if not applied.files.rename(path, target):
+            raise OSError(f"could not apply {name}")
+    applied.files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), True)
+    return len(waiting)
 
-def land_deliveries(spark: SparkSession, lines: DataFrame, state: str) -> DataFrame:
-    """Land the delivery lines once, partitioned by file; later runs reuse the landing."""
-    landed = f"{state}/incoming"
-    if not _exists(spark, f"{landed}/_SUCCESS"):
-        lines.repartition("file_name").write.mode("overwrite").partitionBy("file_name").parquet(landed)
-    return spark.read.parquet(landed)
 
+def ingest_files(spark: SparkSession, clean: DataFrame, lines: DataFrame, state: str) -> DataFrame:
+    """Apply every new file of ``lines``, then return ``clean`` merged with all applied files.
 
-def apply_file(spark: SparkSession, incoming: DataFrame, state: str, name: str) -> None:
-    assessed = assess_rating_lines(incoming.filter(F.col("file_name") == name)).persist()
-    good = assessed.filter(F.col("reason").isNull()).select(*GOOD_COLUMNS).drop("file_name")
-    bad = assessed.filter(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    good.write.mode("overwrite").parquet(f"{state}/applied/file_name={name}")
-    bad.write.mode("overwrite").parquet(f"{state}/rejects/file_name={name}")
-    assessed.unpersist()
-
+    ``state`` is the folder that remembers applied files; later runs, in any process, go on from it.
+    """
+    apply_new_files(spark, lines, state.rstrip("/"))
+    return merged_ratings(spark, clean, state)
 
-def ingest_files(
-    spark: SparkSession, clean: DataFrame, lines: DataFrame, state: str, stop_after: int | None = None
-) -> DataFrame | None:
-    """Apply every unrecorded file in order, then return the merged ratings.
 
-    ``stop_after`` stops after that many files in this run and returns None, as
-    an interrupted run would; calling again with the same ``state`` resumes.
-    """
-    state = state.rstrip("/")
-    ledger = FileLedger(spark, f"{state}/ledger")
-    incoming = land_deliveries(spark, lines, state)
-    names = sorted(r[0] for r in incoming.select("file_name").distinct().collect())
-    done = ledger.recorded()
-    applied = 0
-    for name in names:
-        if name in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
-            return None
-        apply_file(spark, incoming, state, name)
-        ledger.record(name)
-        applied += 1
-    return merged_ratings(spark, clean, state, ledger)
-
-
-def merged_ratings(spark: SparkSession, clean: DataFrame, state: str, ledger: FileLedger | None = None) -> DataFrame:
-    ledger = ledger or FileLedger(spark, f"{state}/ledger")
-    recorded = sorted(ledger.recorded())
-    if not recorded:
-        return merge_deliveries(clean, spark.createDataFrame([], GOOD_SCHEMA))
-    applied = spark.read.option("basePath", f"{state}/applied").parquet(f"{state}/applied")
-    good = applied.filter(F.col("file_name").isin(recorded))
-    return merge_deliveries(clean, good)
+def merged_ratings(spark: SparkSession, clean: DataFrame, state: str) -> DataFrame:
+    return merge_deliveries(clean, applied_lines(spark, state).filter("reason IS NULL").select(*GOOD_COLUMNS))
 
 
 def quarantined_lines(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state.rstrip('/')}/rejects")
+    return applied_lines(spark, state).filter("reason IS NOT NULL").select("file_name", "line_no", "line", "reason")

@@ -9,14 +9,18 @@ checkpoint folder, and returns its table as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingworks.operators import approx, explore, joint, merge, recommend, tuning
 from ratingworks.operators import model as bias
 from ratingworks.plans import ingest
+from ratingworks.plans.store import TableStore, shared_root
 from ratingworks.plans.study import RatingStudy
-from ratingworks.sources import catalogue, deliveries, landed
+from ratingworks.sources import catalogue, deliveries, landed, text
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,7 +51,10 @@ def open_study(spark: SparkSession, data_dir: str, reuse: bool = True) -> Rating
     stage is derived and stored once; ``reuse=False`` always starts afresh.
     """
     paths = [table_path(data_dir, "movie_lines"), table_path(data_dir, "ratings")]
-    key = (id(spark), fingerprint(spark, paths))
+    session = spark.sparkContext.applicationId
+    for ended in [k for k in _STUDIES if k[0] != session]:
+        del _STUDIES[ended]
+    key = (session, fingerprint(spark, paths))
     if reuse and key in _STUDIES:
         return _STUDIES[key]
     lines = catalogue.read_movie_lines(spark, paths[0])
@@ -66,31 +73,67 @@ def forget_studies() -> None:
 
 
 def parse_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_study(spark, data_dir).movies
+    """The catalogue; lines that supply no movie are stored beside it."""
+    study = open_study(spark, data_dir)
+    study.movie_rejects
+    return study.movies
 
 
 def movie_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = catalogue.read_movie_lines(spark, table_path(data_dir, "movie_lines"))
-    return catalogue.movie_line_rejects(lines)
+    return open_study(spark, data_dir).movie_rejects
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_study(spark, data_dir).clean
+    """The current ratings; invalid and superseded records are stored beside them."""
+    study = open_study(spark, data_dir)
+    study.rating_rejects
+    return study.clean
 
 
 def rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = landed.read_ratings(spark, table_path(data_dir, "ratings"))
-    return open_study(spark, data_dir).store.save(landed.rating_rejects(ratings), "rating_rejects")
+    return open_study(spark, data_dir).rating_rejects
 
 
-def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessed_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivered lines, stored with the reason for which each bad one is rejected."""
     lines = deliveries.read_rating_lines(spark, table_path(data_dir, "rating_lines"))
-    return deliveries.parse_rating_lines(lines)
+    return TableStore(spark).save(deliveries.assess_rating_lines(lines), "rating_lines")
+
+
+def parse_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good lines; the others are quarantined in the same stored table."""
+    return assessed_rating_lines(spark, data_dir).filter("reason IS NULL").select(*deliveries.GOOD_COLUMNS)
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = deliveries.read_rating_lines(spark, table_path(data_dir, "rating_lines"))
-    return deliveries.rating_line_rejects(lines)
+    return assessed_rating_lines(spark, data_dir).filter("reason IS NOT NULL").select("file_name", "line_no", "line", "reason")
+
+
+def load_and_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the accepted and rejected rows of all sources and count both from the stored tables.
+
+    The counts of a source add up to its rows, so nothing was lost or doubled on the way.
+    """
+    study, lines = open_study(spark, data_dir), assessed_rating_lines(spark, data_dir)
+    accepted = F.lit("accepted").alias("reason")
+    outcomes = {
+        "movie_lines": study.movies.select(accepted).union(study.movie_rejects.select("reason")),
+        "ratings": study.clean.select(accepted).union(study.rating_rejects.select("reason")),
+        "rating_lines": lines.select(F.coalesce("reason", F.lit("accepted")).alias("reason")),
+    }
+    counts = [df.groupBy(F.lit(name).alias("source"), F.col("reason").alias("outcome")).agg(F.count("*").alias("n")) for name, df in outcomes.items()]
+    return reduce(DataFrame.union, counts)
+
+
+def load_text_files(spark: SparkSession, rating_files: str, movie_files: str) -> DataFrame:
+    """Rating files joined with the movie files, both plain ``::``-delimited text.
+
+    One row per good rating line, with null ``title`` and ``genres`` if no line describes its movie.
+    """
+    good = deliveries.parse_rating_lines(text.read_rating_text(spark, rating_files))
+    movies = catalogue.parse_movie_lines(text.read_movie_text(spark, movie_files)).select("movieId", "title", "genres")
+    joined = good.join(TableStore(spark).save(movies, "movies"), "movieId", "left")
+    return joined.select("userId", "movieId", "rating", "timestamp", "title", "genres")
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,12 +396,17 @@ def refresh_results_after_delivery(spark: SparkSession, data_dir: str) -> DataFr
     return fresh.results
 
 
-def resume_rating_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the delivered files one at a time under a ledger, then read the merged table."""
+def resume_rating_line_ingest(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Apply the delivered files that earlier runs haven't, then read the merged table.
+
+    ``state`` remembers the applied files.  By default it is a folder for ``data_dir`` in the
+    session's checkpoint folder, which later sessions with the same setting find again.
+    """
     study = open_study(spark, data_dir)
     lines = deliveries.read_rating_lines(spark, table_path(data_dir, "rating_lines"))
-    merged = ingest.ingest_files(spark, study.clean, lines, study.store.path("file_ingest"))
-    return study.store.save(merged, "ingested_ratings")
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    state = state or f"{shared_root(spark).rstrip('/')}/ratingworks-ingest-{name}"
+    return study.store.save(ingest.ingest_files(spark, study.clean, lines, state), "ingested_ratings")
 
 
 def joint_penalized_biases(spark: SparkSession, data_dir: str) -> DataFrame:

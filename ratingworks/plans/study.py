@@ -42,8 +42,6 @@ METHOD_LABELS = (
     "Year + Genres + Movie + User Effect Model after validation",
 )
 
-FLAG_COLUMNS = ["stratum", "sampled", "unseen_movie", "unseen_user", "is_holdout"]
-
 
 class RatingStudy:
     """All stages of the study over one catalogue and one set of rating rows.
@@ -72,6 +70,16 @@ class RatingStudy:
     def movies(self) -> DataFrame:
         return self.store.save(catalogue.parse_movie_lines(self.movie_lines), "movies")
 
+    @cached_property
+    def movie_rejects(self) -> DataFrame:
+        """Catalogue lines that supply no movie, with the reason."""
+        return self.store.save(catalogue.movie_line_rejects(self.movie_lines), "movie_rejects")
+
+    @cached_property
+    def rating_rejects(self) -> DataFrame:
+        """Landed records that :attr:`clean` doesn't keep, with the reason."""
+        return self.store.save(landed.rating_rejects(self.ratings), "rating_rejects")
+
     @cached_property
     def clean(self) -> DataFrame:
         if self.cleaned:

@@ -1,44 +1,27 @@
-"""Readers for the catalogue and rating formats stored as plain ``::``-delimited text files."""
+"""Readers for catalogue and rating files in plain ``::``-delimited text.
+
+Lines end at LF, CR or CRLF.  They are judged by the same rules as lines from tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ratingworks.sources.schemas import MOVIE_LINES
-
-RATING_TEXT = T.StructType(
-    [
-        T.StructField("userId", T.LongType(), True),
-        T.StructField("movieId", T.LongType(), True),
-        T.StructField("rating", T.DoubleType(), True),
-        T.StructField("timestamp", T.LongType(), True),
-    ]
-)
 
 
 def read_rating_text(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless ``userId::movieId::rating::timestamp`` files with a declared schema.
-
-    Fields that do not fit their type become null (permissive mode), so the
-    records then fail validation instead of stopping the read.
-    """
-    return spark.read.schema(RATING_TEXT).option("sep", "::").option("mode", "PERMISSIVE").csv(path)
+    """``file_name, line_no, line`` of headerless rating files; a text file doesn't number its lines, so ``line_no`` is null."""
+    lines = spark.read.text(path)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
 
 
 def read_movie_text(spark: SparkSession, path: str) -> DataFrame:
-    """A catalogue text file as ``(line_no, line)``, numbering lines from 1 in file order.
+    """``line_no, line`` of catalogue files.
 
-    Line numbers decide which of two lines for one movie is newer, so they are
-    taken from each line's position: partitions of a text file follow its byte
-    order, and ``zipWithIndex`` numbers them in that order.
+    ``line_no`` orders lines by file name and then by place in the file, as it decides which of
+    two lines for a movie is newer.  For that a task reads a whole file; catalogues are small.
     """
-    lines = spark.read.text(path)
-    numbered = lines.rdd.zipWithIndex().map(lambda pair: (pair[1] + 1, pair[0][0]))
-    return spark.createDataFrame(numbered, MOVIE_LINES)
-
-
-def to_catalogue_text(movies: DataFrame) -> DataFrame:
-    """Movies ``(movieId, title, genres)`` as ``movieId::title::genres`` lines."""
-    return movies.select(F.concat_ws("::", F.col("movieId").cast("string"), "title", "genres").alias("value"))
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file"), "value")
+    body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
+    lines = files.select("file", F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("place", "line"))
+    return lines.select(F.struct("file", "place").alias("line_no"), "line")
