@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingworks.operators.items import ITEM_KEYS, group_codes, number_items
 from ratingworks.operators.model import BiasModel, Saver
 from ratingworks.plans.store import TableStore
 
 JOINT_EFFECT_NAMES = {"b_m": "movie", "b_u": "user", "b_g": "genres", "b_y": "year"}
-ITEM_KEYS = {"b_m": "movieId", "b_g": "genres", "b_y": "year"}
 LEAST_PENALTY = 1e-6  # as the penalty falls to 0, the solution tends to the one of least norm
 
 
@@ -35,7 +35,7 @@ class Catalogue:
         self.count, self.lam = items["n"].to_numpy(float), lam
         self.codes, self.keys = [], []
         for key in ITEM_KEYS.values():
-            codes, keys = pd.factorize(items[key], use_na_sentinel=False)
+            codes, keys = group_codes(items, key)
             self.codes.append(codes + sum(map(len, self.keys)))
             self.keys.append(keys)
         self.movies, self.size = len(self.keys[0]), sum(map(len, self.keys))
@@ -120,11 +120,7 @@ def joint_fit(df: DataFrame, lam: float, mu: float, max_iter: int = 300, save: S
     items = save(df.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(rest).alias("total")), "joint_items")
     table = items.orderBy(*keys).toPandas()  # a row per rated movie
     catalogue = Catalogue(table, penalty)
-    numbered = spark.createDataFrame(
-        pa.Table.from_pandas(table[keys].assign(item=np.arange(len(table), dtype=np.int32)), preserve_index=False)
-    ).select(*[F.col(k).cast(df.schema[k].dataType).alias(f"_{k}") for k in keys], "item")
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    rated = df.select("userId", *keys, rest).join(numbered, same)
+    rated = number_items(df.select("userId", *keys, rest), table)
     users = save(rated.groupBy("userId").agg(F.collect_list("item").alias("items"), F.sum("rest").alias("total")), "joint_users")
 
     def through_users(effects: np.ndarray | None) -> np.ndarray:

@@ -1,90 +1,117 @@
-"""The penalty sweep: every nested model at every lambda in four aggregations.
-
-Models 2 to 5 add the movie, user, genres and year effects in turn, so at a
-given lambda each model's effects are a prefix of model 5's.  Each stage is
-therefore fitted once for the whole grid: an effect table holds one array of
-``len(lambdas)`` values per key, the fact table keeps its size, and each stage
-is one join plus one grouped aggregation with one sum per lambda.  A final pass
-over the test rows yields every model's loss at every lambda.
+"""The penalty sweep: every nested model at every lambda from one grouping of the ratings by user.
+
+Models 2 to 5 add the movie, user, genres and year effects in turn, so at a given
+lambda each model's effects are a prefix of model 5's, and each effect is fitted once for
+the whole grid.  Movie, genres and year effects are as many as the catalogue has rows and
+are computed there.  Only the user effects need the ratings: they are grouped by user
+once, and then read twice, to sum the user effects per movie and to score the test rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.operators.model import EFFECTS, Saver, keep, lookup
+from ratingworks.operators.items import ITEM_KEYS, group_codes, number_items
+from ratingworks.operators.model import Saver
+from ratingworks.plans.store import TableStore
 
 # The penalty grid 0, 0.25, ..., 5.
 LAMBDAS = tuple(i * 0.25 for i in range(21))
 
-# Model number of each effect prefix: model k uses the first k - 1 effects.
+# Model number of the first effect: model k uses the first k - 1 effects.
 FIRST_MODEL = 2
 
 
-def lambda_grid(spark, lambdas=LAMBDAS) -> DataFrame:
-    """The grid as a one-column DataFrame of doubles."""
-    return spark.createDataFrame([(float(x),) for x in lambdas], "lambda double")
+class UserRows:
+    """The ratings of a batch of users, end to end."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        size = batch.column("items").value_lengths().to_numpy()
+        self.user = np.repeat(np.arange(batch.num_rows), size)
+        self.item, self.rest, self.test = (
+            batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("items", "rest", "tests")
+        )
+        self.train = ~self.test
+        self.count = np.bincount(self.user[self.train], minlength=batch.num_rows)
+
+    def effects(self, movie_effects: np.ndarray, lam: float) -> np.ndarray:
+        """Each rating's user effect, given the movie effect of each item; nan for users without training rows."""
+        left = (self.rest - movie_effects[self.item])[self.train]
+        sums = np.bincount(self.user[self.train], left, len(self.count))
+        return np.divide(sums, self.count + lam, out=np.full(len(sums), np.nan), where=self.count > 0)[self.user]
 
 
-def _stage(cur: DataFrame, key: str, residuals: list, lambdas, name: str) -> DataFrame:
-    n = F.count(F.lit(1))
-    sums = [F.sum(r).alias(f"_s{i}") for i, r in enumerate(residuals)]
-    agg = cur.groupBy(key).agg(n.alias("_n"), *sums)
-    arr = F.array(*[F.col(f"_s{i}") / (F.col("_n") + F.lit(float(l))) for i, l in enumerate(lambdas)])
-    return agg.select(key, arr.alias(name))
+def grouped_means(codes: np.ndarray, sums: np.ndarray, counts: np.ndarray, lambdas: np.ndarray) -> np.ndarray:
+    """Per item and lambda, the shrunken mean of its group; nan for groups without training rows."""
+    size = codes.max(initial=-1) + 1
+    total = np.stack([np.bincount(codes, s, size) for s in sums.T], axis=1)
+    n = np.bincount(codes, counts, size)[:, None]
+    return np.divide(total, n + lambdas, out=np.full(total.shape, np.nan), where=n > 0)[codes]
 
 
 def sweep(
-    train: DataFrame,
-    test: DataFrame,
-    mu: float,
-    lambdas=LAMBDAS,
-    effects=EFFECTS,
-    rating: str = "rating",
-    save: Saver = keep,
+    train: DataFrame, test: DataFrame, mu: float, lambdas: Iterable[float] = LAMBDAS, rating: str = "rating", save: Saver | None = None
 ) -> DataFrame:
-    """Tuning losses ``(model, lambda, rmse)`` for models 2 to ``len(effects) + 1``.
+    """Tuning losses ``(model, lambda, rmse)`` of models 2 to 5.
 
-    A model's loss is null when any of its test predictions is null.
+    A model's loss is null when any of its test predictions is null, or without test rows.
     """
-    lambdas = [float(x) for x in lambdas]
-    k = len(lambdas)
-    cur = train
-    residuals = [F.col(rating) - F.lit(mu) for _ in range(k)]
-    names = []
-    for key, name in effects:
-        table = save(_stage(cur, key, residuals, lambdas, name), f"sweep_{name}")
-        cur = lookup(cur, table, key)
-        residuals = [r - F.col(name)[i] for i, r in enumerate(residuals)]
-        names.append((key, name, table))
-
-    scored = test
-    for key, name, table in names:
-        scored = lookup(scored, table, key)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    preds = [F.lit(mu) for _ in range(k)]
-    for m, (_, name, _) in enumerate(names):
-        preds = [p + F.col(name)[i] for i, p in enumerate(preds)]
-        for i, p in enumerate(preds):
-            aggs.append(F.sum(F.pow(F.col(rating) - p, 2)).alias(f"_e{m}_{i}"))
-            aggs.append(F.count(p).alias(f"_c{m}_{i}"))
-    totals = scored.agg(*aggs)
-    rows = []
-    for m in range(len(names)):
-        for i, lam in enumerate(lambdas):
-            loss = F.when(
-                (F.col(f"_c{m}_{i}") == F.col("_rows")) & (F.col("_rows") > 0),
-                F.sqrt(F.col(f"_e{m}_{i}") / F.col("_rows")),
-            )
-            rows.append(
-                F.struct(
-                    F.lit(m + FIRST_MODEL).alias("model"),
-                    F.lit(lam).alias("lambda"),
-                    loss.alias("rmse"),
-                )
-            )
-    return totals.select(F.inline(F.array(*rows)))
+    spark, save = train.sparkSession, save or TableStore(train.sparkSession)
+    grid, keys = np.array(list(lambdas), float), list(ITEM_KEYS.values())
+    columns = ["userId", *keys, (F.col(rating) - F.lit(mu)).alias("rest")]
+    rows = train.select(*columns, F.lit(False).alias("test")).union(test.select(*columns, F.lit(True).alias("test")))
+    trained = F.when(~F.col("test"), F.col("rest"))
+    items = rows.groupBy(*keys).agg(F.count(trained).alias("n"), F.coalesce(F.sum(trained), F.lit(0.0)).alias("total")).toPandas()
+    lists = [F.collect_list(F.struct("item", "rest", "test")).alias("rows")]
+    users = number_items(rows, items).groupBy("userId").agg(*lists)
+    users = save(users.select(*[F.col(f"rows.{c}").alias(a) for c, a in (("item", "items"), ("rest", "rest"), ("test", "tests"))]), "sweep_users")
+
+    n, total = items["n"].to_numpy(float), items["total"].to_numpy(float)
+    (movie, _), (genres, _), (year, _) = (group_codes(items, k) for k in keys)
+    movies = grouped_means(movie, np.repeat(total[:, None], len(grid), axis=1), n, grid)
+    names = [f"s{i}" for i in range(len(grid))]
+
+    def user_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros((len(items), len(grid)))
+        for batch in batches:
+            own = UserRows(batch)
+            for i, lam in enumerate(grid):
+                out[:, i] += np.bincount(own.item[own.train], own.effects(movies[:, i], lam)[own.train], len(items))
+        hit = np.flatnonzero(out.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(hit), *(pa.array(c) for c in out[hit].T.copy())], ["item", *names])
+
+    found = users.mapInArrow(user_sums, "item bigint, " + ", ".join(f"{c} double" for c in names))
+    found = found.groupBy("item").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+    left = total[:, None] - n[:, None] * np.nan_to_num(movies)
+    left[found["item"]] -= found[names].to_numpy()
+    by_genres = grouped_means(genres, left, n, grid)
+    by_year = grouped_means(year, left - n[:, None] * np.nan_to_num(by_genres), n, grid)
+
+    def errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squares, tests = np.zeros((4, len(grid))), 0
+        for batch in batches:
+            own = UserRows(batch)
+            item, tests = own.item[own.test], tests + int(own.test.sum())
+            for i, lam in enumerate(grid):
+                steps = [movies[item, i], own.effects(movies[:, i], lam)[own.test], by_genres[item, i], by_year[item, i]]
+                squares[:, i] += ((own.rest[own.test] - np.cumsum(steps, axis=0)) ** 2).sum(axis=1)
+        model, at = np.indices(squares.shape)
+        columns = [model.ravel(), at.ravel(), squares.ravel(), np.full(squares.size, tests)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["model", "at", "squares", "tests"])
+
+    scored = users.mapInArrow(errors, "model bigint, at bigint, squares double, tests bigint").groupBy("model", "at")
+    losses = {(r.model, r.at): r.loss for r in scored.agg(F.sqrt(F.sum("squares") / F.nullif(F.sum("tests"), F.lit(0))).alias("loss")).collect()}
+    table = []
+    for model in range(4):
+        for i, lam in enumerate(grid.tolist()):
+            loss = losses.get((model, i))
+            table.append((model + FIRST_MODEL, lam, None if loss is None or np.isnan(loss) else loss))
+    return spark.createDataFrame(table, "model int, lambda double, rmse double")
 
 
 def model_curve(losses: DataFrame, model: int) -> DataFrame:
@@ -120,7 +147,7 @@ def user_sample_sweep(
     fraction: float = 0.2,
     salt: str = "1:users",
     lambdas=LAMBDAS,
-    save: Saver = keep,
+    save: Saver | None = None,
 ) -> DataFrame:
     """Tuning curves from the rows of a hashed ``fraction`` of the users.
 
@@ -130,6 +157,7 @@ def user_sample_sweep(
     training mean.  Cheaper than :func:`sweep` by about ``1 / fraction``.
     """
     keep_user = hashed_share("userId", salt) < F.lit(float(fraction))
+    save = save or TableStore(train.sparkSession)
     part_train = save(train.filter(keep_user), "user_sample_train")
     movies = part_train.select("movieId").distinct()
     part_test = test.filter(keep_user).join(movies, "movieId", "left_semi")
