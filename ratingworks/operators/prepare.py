@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 ENRICHED_COLUMNS = ["userId", "movieId", "rating", "timestamp", "title", "genres", "year"]
 
 
-def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Attach title, genres and year to each rating; ratings of uncatalogued movies keep nulls.
+def attach_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """All columns of ``ratings`` with ``title``, ``genres`` and ``year``; ratings of uncatalogued movies get nulls.
 
     The catalogue grows with the number of movies, not with rating volume, so
     Catalyst can broadcast it once its file size is known.
     """
-    return ratings.select("userId", "movieId", "rating", "timestamp").join(
-        movies.select("movieId", "title", "genres", "year"), "movieId", "left"
-    ).select(*ENRICHED_COLUMNS)
+    return ratings.join(movies.select("movieId", "title", "genres", "year"), "movieId", "left")
+
+
+def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    return attach_movies(ratings.select("userId", "movieId", "rating", "timestamp"), movies).select(*ENRICHED_COLUMNS)

@@ -62,7 +62,7 @@ def recommend(fit_set: DataFrame, model: BiasModel, n: int = 10) -> DataFrame:
     ranks = scores.withColumn("g", F.row_number().over(Window.orderBy(F.desc("s"), "movieId")))
     total = scores.count()
 
-    rated = fit_set.select("userId", "movieId").distinct().join(ranks.select("movieId", "g"), "movieId")
+    rated = fit_set.select("userId", "movieId").join(ranks.select("movieId", "g"), "movieId")
     per_user = Window.partitionBy("userId").orderBy("g")
     gaps = (
         rated.withColumn("_gap", F.col("g") - F.row_number().over(per_user))

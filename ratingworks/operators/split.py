@@ -11,13 +11,11 @@ A global ``row_number`` over each stratum would sort all the data in as many
 tasks as there are strata (at most four).  Instead the rows are counted per
 stratum and hash prefix; a running sum over that small table finds the one
 prefix per stratum that holds the cut.  Rows below it are sampled, rows above it
-are not, and only the rows of that one prefix (about ``n / 16^L`` of them) are
-ranked.
+are not, and only the rows of that one prefix (about one in 65,536) are ranked.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,9 +26,7 @@ from ratingworks.operators.quantiles import column_stats, exact_quantiles
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 ID_COLUMNS = ("userId", "movieId")
 
-# Rows expected per hash prefix before the prefix grows by one hex digit.
-ROWS_PER_PREFIX = 4096
-MAX_PREFIX = 5
+PREFIX_LENGTH = 4  # hex digits by which rows are counted to find the cut
 
 
 def rating_breaks(df: DataFrame, value_col: str = "rating", stats: dict | None = None) -> list[float]:
@@ -55,17 +51,6 @@ def sample_order_key(salt: str, id_cols=ID_COLUMNS) -> Column:
     return F.md5(F.concat_ws(":", F.lit(salt), *[F.col(c).cast("string") for c in id_cols]))
 
 
-def sample_size(n: int, pct) -> int:
-    """``ceil(n * pct / 100)`` in exact arithmetic."""
-    return math.ceil(n * Fraction(str(pct)) / 100)
-
-
-def prefix_length(largest_stratum: int) -> int:
-    if largest_stratum <= ROWS_PER_PREFIX:
-        return 1
-    return max(1, min(MAX_PREFIX, math.ceil(math.log(largest_stratum / ROWS_PER_PREFIX, 16))))
-
-
 def _case(key: Column, mapping: dict, default=None) -> Column:
     expr = None
     for k, v in mapping.items():
@@ -97,8 +82,7 @@ def stratified_sample(
     )
     if not total:
         return df.withColumn("stratum", F.lit(None).cast("int")).withColumn("sampled", F.lit(False))
-    plen = prefix_length(total)
-    keyed = keyed.withColumn("_p", F.substring("_h", 1, plen))
+    keyed = keyed.withColumn("_p", F.substring("_h", 1, PREFIX_LENGTH))
 
     share = Fraction(str(pct))
     running = Window.partitionBy("stratum").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,9 +6,9 @@ stored table instead of re-deriving its inputs.  The stages are
 
 1. ``movies``, ``clean``: the parsed catalogue and one current rating per pair;
 2. ``enriched``: ratings with title, genres and release year;
-3. ``split``: a stratified 10% hold-out whose users and movies all occur in
+3. ``split_ratings``: a stratified 10% hold-out whose users and movies all occur in
    training; sampled rows with an unseen key are returned to training;
-4. ``tuning``: an 85/15 split of the training rows; here sampled rows with an
+4. ``tuning_flags``: an 85/15 split of the training rows; here sampled rows with an
    unseen key are dropped;
 5. ``sweep``: the losses of models 2 to 5 at 21 penalty values;
 6. ``final_model``: the four effects refitted on all training rows at the
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratingworks.operators import model as bias
 from ratingworks.operators import split, tuning
 from ratingworks.operators.joint import joint_fit
-from ratingworks.operators.prepare import ENRICHED_COLUMNS, enrich
+from ratingworks.operators.prepare import ENRICHED_COLUMNS, attach_movies, enrich
 from ratingworks.plans.store import TableStore
 from ratingworks.sources import catalogue, landed
 
@@ -90,17 +90,22 @@ class RatingStudy:
     def enriched(self) -> DataFrame:
         return self.store.save(enrich(self.clean, self.movies), "enriched_ratings")
 
-    # 3: outer split
+    # 3: outer split.  Ratings go through both splits without their movie's columns, which are attached on reading.
     @cached_property
     def outer_flags(self) -> DataFrame:
-        flagged = split.stratified_sample(self.enriched, OUTER_PCT, OUTER_SALT)
-        return self.store.save(flagged, "outer_sample_flags")
+        ratings = self.clean.select("userId", "movieId", "rating", "timestamp")
+        return self.store.save(split.stratified_sample(ratings, OUTER_PCT, OUTER_SALT), "outer_sample_flags")
 
     @cached_property
-    def split(self) -> DataFrame:
-        """Every enriched rating with ``is_holdout`` and the sampling flags."""
+    def split_ratings(self) -> DataFrame:
+        """Every clean rating with ``is_holdout`` and the sampling flags."""
         return self.store.save(split.repair_cold_keys(self.outer_flags), "holdout_split")
 
+    @property
+    def split(self) -> DataFrame:
+        """:attr:`split_ratings` with title, genres and year."""
+        return attach_movies(self.split_ratings, self.movies)
+
     @property
     def fit_set(self) -> DataFrame:
         """The training rows of the outer split, with their seven columns."""
@@ -113,17 +118,16 @@ class RatingStudy:
     # 4: tuning split
     @cached_property
     def tuning_flags(self) -> DataFrame:
-        flagged = self.store.save(split.stratified_sample(self.fit_set, INNER_PCT, INNER_SALT), "inner_sample_flags")
+        training = self.split_ratings.filter(~F.col("is_holdout")).select("userId", "movieId", "rating")
+        flagged = self.store.save(split.stratified_sample(training, INNER_PCT, INNER_SALT), "inner_sample_flags")
         return self.store.save(split.repair_cold_keys(flagged), "tuning_flags")
 
-    @cached_property
+    @property
     def tuning(self) -> DataFrame:
         """Kept fit-set rows with ``role`` 'train' or 'test'."""
-        t = self.tuning_flags
-        kept = t.filter(~F.col("sampled") | F.col("is_holdout"))
-        role = F.when(F.col("sampled"), "test").otherwise("train")
-        cols = ["userId", "movieId", "rating", "genres", "year"]
-        return self.store.save(kept.select(*cols, role.alias("role")), "tuning_split")
+        kept = self.tuning_flags.filter(~F.col("sampled") | F.col("is_holdout"))
+        role = F.when(F.col("sampled"), "test").otherwise("train").alias("role")
+        return attach_movies(kept, self.movies).select("userId", "movieId", "rating", "genres", "year", role)
 
     @property
     def dropped_tuning_rows(self) -> DataFrame:
