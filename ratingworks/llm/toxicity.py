@@ -92,19 +92,18 @@ def _count_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), pa.array(counts[:, 1]), pa.array(counts[:, 0])], ["entry", "toxic", "other"])
 
 
-def choose_entries(counts: list[tuple[str, int, int]], toxic: int, other: int, least: float = 12.0) -> dict[str, float]:
-    """Weights of the entries that set ``toxic`` texts apart from ``other`` ones, and the exceptions to them."""
-    rate = toxic / max(1, toxic + other)
-    entries = {}
-    for entry, t, o in counts:
-        lift = (t + 0.1) / ((t + o + 0.1 / max(rate, 1e-9)) * max(rate, 1e-9))
-        if lift >= 3 and t * math.log(lift) >= least:
-            entries[entry] = math.log(lift)
-    for entry, t, o in counts:
-        if entry.endswith(" ") and entry not in entries and o >= 3 and t <= 1.5 * rate * (t + o):
-            if any(entry[:n] in entries for n in range(SHORTEST + 1, len(entry))):
-                entries[entry] = 0.0
-    return entries
+def choose_entries(counts: DataFrame, toxic: int, other: int, least: float = 12.0) -> dict[str, float]:
+    """Weights of the entries in ``counts`` (``entry, toxic, other``) that set ``toxic`` texts apart from ``other`` ones,
+    and the exceptions to them.  Only these leave the cluster."""
+    rate = max(toxic, 0.1) / max(1, toxic + other)
+    lift = (F.col("toxic") + 0.1) / ((F.col("toxic") + F.col("other") + 0.1 / rate) * rate)
+    telling = counts.select("entry", "toxic", F.log(lift).alias("weight")).filter((F.col("weight") >= math.log(3)) & (F.col("toxic") * F.col("weight") >= least))
+    entries = {r.entry: r.weight for r in telling.collect()}
+    beginnings = telling.select(F.col("entry").alias("beginning"))
+    harmless = counts.filter((F.col("other") >= 3) & (F.col("toxic") <= 1.5 * rate * (F.col("toxic") + F.col("other"))) & F.col("entry").endswith(" "))
+    cut = F.transform(F.sequence(F.lit(SHORTEST + 1), F.greatest(F.length("entry") - 1, F.lit(SHORTEST + 1))), lambda n: F.substring("entry", F.lit(1), n))
+    harmless = harmless.select("entry", F.explode(cut).alias("beginning")).join(beginnings, "beginning", "left_semi")
+    return {r.entry: 0.0 for r in harmless.select("entry").distinct().collect()} | entries
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10000, exceptions: Iterable[str] = (), store: TableStore | None = None) -> Lexicon:
@@ -123,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 10000, except
     size = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
     counts = texts.mapInArrow(_count_entries, "entry string, toxic bigint, other bigint").groupBy("entry")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).filter("toxic >= 3 OR other >= 3")
-    entries = choose_entries([tuple(r) for r in counts.collect()], size.get(1, 0), size.get(0, 0))
+    entries = choose_entries(store.save(counts, "lexicon_counts"), size.get(1, 0), size.get(0, 0))
     lexicon = Lexicon(entries | {fold(" ".join(e.split())).replace("  ", " "): 0.0 for e in exceptions})
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
