@@ -45,7 +45,8 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     lengths = turns.groupBy("conv_id").agg(F.max("position").alias("last"))
     ends = turns.join(lengths, "conv_id").select("conv_id", "position", "prefix", (F.col("position") == F.col("last")).alias("whole"))
     whole = ends.filter("whole").groupBy("position", "prefix").agg(F.min("conv_id").alias("conv_id"))
-    return whole.join(ends.filter("NOT whole"), ["position", "prefix"], "left_anti").select("conv_id")
+    begun = ends.filter("NOT whole").select("position", "prefix").distinct()  # a first turn can be very common
+    return whole.join(begun, ["position", "prefix"], "left_anti").select("conv_id")
 
 
 def render_conversations(turns: DataFrame, store: TableStore | None = None) -> DataFrame:
