@@ -43,3 +43,18 @@ def merge_deliveries(clean: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(best)
         .select("userId", "movieId", "w.rating", "w.timestamp", "w.from_delivery")
     )
+
+
+def refreshed_user_effects(merged: DataFrame, movie_effects: DataFrame, mu: float, lam: float) -> DataFrame:
+    """The user effect ``(userId, n, b_u)`` of every user with a delivered rating among the ``merged`` ones.
+
+    Movie effects stay as they are; ratings of movies without one don't count, and a user
+    left with none gets 0.
+    """
+    users = merged.filter("from_delivery").select("userId").distinct()
+    rest = F.col("rating") - F.lit(mu) - F.col("b_m")
+    rated = merged.join(users, "userId", "left_semi").join(movie_effects, "movieId", "left")
+    return rated.groupBy("userId").agg(
+        F.count("b_m").alias("n"),
+        F.when(F.count("b_m") > 0, F.sum(rest) / (F.count("b_m") + F.lit(lam))).otherwise(0.0).alias("b_u"),
+    )

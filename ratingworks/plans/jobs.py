@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingworks.operators import approx, explore, joint, merge, recommend, tuning
+from ratingworks.operators import approx, backtest, explore, joint, merge, recommend, tuning
 from ratingworks.operators import model as bias
 from ratingworks.plans import ingest
 from ratingworks.plans.store import TableStore, shared_root
@@ -383,6 +383,21 @@ def score_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("file_name", "line_no", "userId", "movieId", "rating", "pred")
 
 
+def update_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New effects of the users with delivered ratings, beside their old ones.
+
+    The stored ``user_effects`` table holds these and all other users' old effects.
+    """
+    study = open_study(spark, data_dir)
+    old = study.final_model.tables["b_u"]
+    fresh = merge.refreshed_user_effects(
+        merge_rating_lines(spark, data_dir), study.final_model.tables["b_m"], study.mu, study.lam)
+    fresh = study.store.save(fresh, "refreshed_user_effects")
+    others = old.join(fresh, "userId", "left_anti")
+    study.store.save(others.unionByName(fresh.select(*old.columns)), "user_effects")
+    return fresh.join(old.withColumnRenamed("b_u", "old_b_u"), "userId", "left")
+
+
 def refresh_results_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     study = open_study(spark, data_dir)
     merged = merge.merge_deliveries(study.clean, good_rating_lines(spark, data_dir))
@@ -426,6 +441,17 @@ def approx_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.store.save(curves, "approx_lambda_sweep")
 
 
+def approx_lambda_sweep_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuning curves of all users, fitted at a third of the penalties and interpolated."""
+    study = open_study(spark, data_dir)
+    return tuning.interpolated_sweep(study.tuning_train, study.tuning_test, study.mu, save=study.store.child("interpolated"))
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    study = open_study(spark, data_dir)
+    return backtest.yearly_backtest(study.enriched, study.store.child("backtest"))
+
+
 def report_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables behind the report's charts in one long table ``(chart, item, measure, value)``."""
     study = open_study(spark, data_dir)
