@@ -7,10 +7,13 @@ sketches follow edit similarity rather than plain set overlap (Marçais et al.,
 
 Exact copies are joined first.  Then, for each of ``sketches`` sketches, different
 texts are sorted by it and by the next one, and each is compared with its neighbour
-and with the first text of the same sketch: a linear number of candidates however
-many texts share a sketch.  Every candidate is verified by aligning the shingles of
-both texts within the band that the threshold leaves; similar texts form a group
-together with whatever they are linked to.
+and with the first text of the same sketch, which joins most groups in linear time.
+Where texts that share a sketch are still in several groups, they are compared in
+blocks until every two of them are verified or in one group: first with the texts
+whose sketches are the most common, as the original of many variants is similar to
+all of them, and then, if that wasn't enough, all with all.  Every candidate is
+verified by aligning the shingles of both texts within the band that the threshold
+leaves; similar texts form a group together with whatever they are linked to.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from ratingworks.plans.store import TableStore
 
 TOP = np.uint64(np.iinfo(np.uint64).max)
 STEP = np.uint64(0x9E3779B97F4A7C15)
+SHARED = ["band", "key", "content", "before", "lead"]
+BLOCK_TEXTS, BLOCK_BYTES = 256, 4 << 20  # compared at once with another block; a longer text is a block by itself
 
 
 def labelled_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +94,12 @@ def ordered_matches(a: np.ndarray, b: np.ndarray, threshold: float) -> int:
     return len(tails)
 
 
+def similar(a: np.ndarray, b: np.ndarray, threshold: float) -> bool:
+    """Whether the shingles in the same order are at least ``threshold`` of all shingles of both sequences."""
+    matches = ordered_matches(a, b, threshold)
+    return matches > 0 and matches >= threshold * (len(a) + len(b) - matches) - 1e-9
+
+
 def _sketch_rows(width: int, depth: int, sketches: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2 << 20):
@@ -100,22 +111,34 @@ def _sketch_rows(width: int, depth: int, sketches: int):
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each row of a sorted stream to the one before it and to the first of its sketch."""
+    """Each row of a sorted stream that shares its sketch, with the row before it and the first of the sketch.
+
+    The first and the last sketch may go on in another stream, so their first rows are given as well, with themselves.
+    """
     last = lead = None
+
+    def linked(rows: pa.Table, at: np.ndarray, before: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+        rows = rows.combine_chunks()
+        content = rows.column("content").combine_chunks()
+        sketch = [rows.column(c).combine_chunks().take(pa.array(at)) for c in ("band", "key")]
+        return pa.RecordBatch.from_arrays([*sketch, *(content.take(pa.array(x)) for x in (at, before, first))], SHARED)
+
     for batch in batches:
         if not batch.num_rows:
             continue
         rows = pa.Table.from_batches([batch])
-        if last is not None:
+        if last is None:
+            yield linked(rows, *np.zeros((3, 1), np.int64))
+        else:
             rows = pa.concat_tables([lead, last, rows])
         band, key = rows.column("band").to_numpy(), rows.column("key").to_numpy()
         new = np.concatenate([[True], (band[1:] != band[:-1]) | (key[1:] != key[:-1])])
         start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         at = np.flatnonzero(~new)
-        a, b = np.concatenate([at, at]), np.concatenate([at - 1, start[at]])
-        content = rows.column("content").combine_chunks()
-        yield pa.RecordBatch.from_arrays([content.take(pa.array(a)), content.take(pa.array(b))], ["u", "v"])
+        yield linked(rows, at, at - 1, start[at])
         lead, last = rows.slice(int(start[-1]), 1), rows.slice(len(new) - 1, 1)
+    if lead is not None:
+        yield linked(lead, *np.zeros((3, 1), np.int64))
 
 
 def _verify(width: int, threshold: float):
@@ -125,15 +148,116 @@ def _verify(width: int, threshold: float):
             for name in ("text_u", "text_v"):
                 shingles, doc = labelled_shingles(split_words(batch.column(name)), width)
                 sides.append(np.split(shingles, np.searchsorted(doc, np.arange(1, batch.num_rows))))
-            similar = []
-            for a, b in zip(*sides):
-                matches = ordered_matches(a, b, threshold)
-                similar.append(matches > 0 and matches >= threshold * (len(a) + len(b) - matches) - 1e-9)
-            yield batch.select(["u", "v"]).filter(pa.array(similar, pa.bool_()))
+            found = [similar(a, b, threshold) for a, b in zip(*sides)]
+            yield batch.select(["u", "v"]).filter(pa.array(found, pa.bool_()))
+
+    return run
+
+
+def _cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Name the block of each row of a sorted stream by the first text in it."""
+    sketch, block, texts, size = None, None, 0, 0
+    for batch in batches:
+        names = []
+        for band, key, content, n_bytes in zip(*(batch.column(c).to_pylist() for c in ("band", "key", "content", "n_bytes"))):
+            if (band, key) != sketch or texts == BLOCK_TEXTS or size + n_bytes > BLOCK_BYTES:
+                sketch, block, texts, size = (band, key), content, 0, 0
+            texts, size = texts + 1, size + n_bytes
+            names.append(block)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string())], [*batch.schema.names, "block"])
+
+
+def compare_blocks(rows: pa.Table, width: int, threshold: float) -> list[tuple[int, int]]:
+    """Links between the rows of block ``a`` and those of block ``b`` (which may be the same) that join all similar ones.
+
+    Rows with the same ``root`` are in one group already, and so are rows that a link has joined.
+    """
+    shingles, doc = labelled_shingles(split_words(rows.column("text").combine_chunks()), width)
+    values, ids = np.unique(shingles, return_inverse=True)
+    first = np.searchsorted(doc, np.arange(rows.num_rows + 1))
+    size = np.diff(first)
+    group = rows.column("root").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    a, b, block = (np.array(rows.column(c).to_pylist()) for c in ("a", "b", "block"))
+    common, links = np.zeros(len(values), bool), []
+    left, right = np.flatnonzero(block == a), np.flatnonzero(block == b)
+    for i in left[np.argsort(-rows.column("weight").to_numpy()[left], kind="stable")].tolist():
+        if (group[right] == group[i]).all():
+            continue
+        own = slice(first[i], first[i + 1])
+        common[ids[own]] = True
+        shared = np.add.reduceat(common[ids], first[:-1])
+        common[ids[own]] = False
+        possible = right[shared[right] >= threshold * (size[i] + size[right] - shared[right]) - 1e-9]
+        for j in possible.tolist():
+            if group[i] != group[j] and similar(shingles[own], shingles[first[j] : first[j + 1]], threshold):
+                links.append((i, j))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _compare(width: int, threshold: float):
+    def run(rows: pa.Table) -> pa.Table:
+        links = np.array(compare_blocks(rows, width, threshold), np.int64).reshape(-1, 2)
+        content = rows.column("content").combine_chunks()
+        return pa.table({"u": content.take(pa.array(links[:, 0])), "v": content.take(pa.array(links[:, 1]))})
 
     return run
 
 
+def _divided(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of sketches whose texts are in several groups, with ``root`` and the number ``n`` of texts of the sketch.
+
+    Of up to three texts in one stream, :func:`_neighbours` has given all pairs.
+    """
+    placed = members.join(roots.toDF("content", "root"), "content", "left").withColumn("root", F.coalesce("root", "content"))
+    ends = [F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.max("cut").alias("cut")]
+    several = placed.groupBy("band", "key").agg(*ends).filter("low < high AND (n > 3 OR cut)")
+    return placed.drop("cut").join(several.select("band", "key", "n"), ["band", "key"])
+
+
+def _block_pairs(touched: DataFrame, all_pairs: bool) -> DataFrame:
+    """Pairs ``a, b`` of blocks that share a sketch and aren't all in one group there; of each sketch those with its heaviest block, or all."""
+    sketch = ["band", "key"]
+    a, b = touched.toDF(*sketch, "a", "low_a", "high_a", "weight"), touched.drop("weight").toDF(*sketch, "b", "low_b", "high_b")
+    if not all_pairs:
+        a = a.groupBy(*sketch).agg(F.max(F.struct("weight", "a", "low_a", "high_a")).alias("top")).select(*sketch, "top.*")
+    pairs = a.join(b, sketch).filter(F.least("low_a", "low_b") < F.greatest("high_a", "high_b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def join_divided(members: DataFrame, texts: DataFrame, links: DataFrame, width: int, threshold: float, store: TableStore) -> DataFrame:
+    """``node, root`` as of :func:`connected_components`, once every two texts that share a sketch are verified or in one group.
+
+    ``members`` has ``band, key, content, n_bytes`` for every text of a sketch, and ``cut`` where the sketch may lie
+    in several streams; ``texts`` has ``content, text``.  A text is in the block of its most common sketch only, so
+    texts that share many sketches are compared once.
+    """
+    roots = connected_components(links, store)
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    for all_pairs, order in ((False, [F.col("weight").desc(), "content"]), (True, ["root", "content"])):
+        divided = store.save(_divided(members, roots), "divided")
+        if divided.isEmpty():
+            break
+        home = F.max(F.struct("n", "band", "key")).alias("home")
+        held = divided.groupBy("content", "n_bytes", "root").agg(F.sum("n").alias("weight"), home)
+        held = held.select("home.band", "home.key", "content", "n_bytes", "root", "weight")
+        ranged = held.repartitionByRange(parts, "band", "key", *order).sortWithinPartitions("band", "key", *order)
+        schema = "band int, key bigint, content string, n_bytes int, root string, weight bigint, block string"
+        blocks = store.save(ranged.mapInArrow(_cut_blocks, schema), "blocks").select("content", "root", "weight", "block")
+
+        ends = [F.min("root").alias("low"), F.max("root").alias("high"), F.max("weight").alias("weight")]
+        touched = store.save(divided.drop("root").join(blocks, "content").groupBy("band", "key", "block").agg(*ends), "touched")
+        pairs = _block_pairs(touched, all_pairs).withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+        rows = pairs.join(blocks, "block").join(texts, "content").select("a", "b", "block", "content", "root", "weight", "text")
+        found = store.save(rows.groupBy("a", "b").applyInArrow(_compare(width, threshold), "u string, v string"), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            roots = connected_components(links, store)
+        several = touched.groupBy("band", "key").agg(F.count("*").alias("blocks")).filter("blocks > 1")
+        members = members.join(several.select("band", "key"), ["band", "key"], "left_semi")
+    return roots
+
+
 def _with_content(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.md5("text").alias("content"))
 
@@ -152,19 +276,23 @@ def content_groups(docs: DataFrame, width: int, threshold: float, depth: int, sk
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["band", "key", "following", "content"]
     ranged = bands.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    links = ranged.mapInArrow(_neighbours, "u string, v string").filter("u != v")
-    links = store.save(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "candidates")
-
-    ends = links.select(F.explode(F.array("u", "v")).alias("content")).distinct()
-    wanted = ends.join(texts.select("content", "doc_id"), "content")
+    shared = ranged.mapInArrow(_neighbours, "band int, key bigint, content string, before string, lead string")
+    shared = store.save(shared, "shared_sketches")
+    links = shared.select("content", F.explode(F.array("before", "lead")).alias("other")).filter("content != other")
+    links = store.save(links.select(F.greatest("content", "other").alias("u"), F.least("content", "other").alias("v")).distinct(), "candidates")
+
+    members = shared.select("band", "key", F.explode(F.array("content", "lead")).alias("content"), F.expr("content = lead").alias("cut"))
+    members = members.groupBy("band", "key", "content").agg(F.max("cut").alias("cut"))
+    wanted = members.select("content").distinct().join(texts.select("content", "doc_id"), "content")
     held = docs.alias("d").join(
         wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.content") == F.col("w.content"))
     )
     held = store.save(held.select("d.content", "d.text").dropDuplicates(["content"]), "candidate_texts")
     pairs = links.join(held.toDF("u", "text_u"), "u").join(held.toDF("v", "text_v"), "v")
-    similar = store.save(pairs.mapInArrow(_verify(width, threshold), "u string, v string"), "links")
+    alike = store.save(pairs.mapInArrow(_verify(width, threshold), "u string, v string"), "links")
 
-    roots = connected_components(similar, store).withColumnRenamed("node", "content")
+    members = members.join(held.select("content", F.octet_length("text").alias("n_bytes")), "content")
+    roots = join_divided(members, held, alike, width, threshold, store).withColumnRenamed("node", "content")
     linked = texts.select("content", "doc_id").join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")).alias("keeper")
     return linked.select("content", "root").join(linked.groupBy("root").agg(first), "root").select("content", "keeper")

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -92,3 +93,9 @@ def test_components(spark, edges):
     table = spark.createDataFrame(edges, "u int, v int")
     roots = {r.node: r.root for r in connected_components(table, TableStore(spark)).collect()}
     assert roots == {b: 100 if b == 101 else 0 for a, b in edges if a != b}
+
+
+def test_all_variants_of_one_text_join_its_group(spark):
+    base, rng = prose("en", 400, 11), random.Random(1)
+    rows = [(i, base if i == 500 else edited(base, rng.sample(range(400), 8))) for i in range(1001)]
+    assert {r.group_id for r in near_duplicate_groups(documents(spark, rows)).collect()} == {0}
