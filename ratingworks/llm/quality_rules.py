@@ -3,8 +3,10 @@
 A text is rejected outright if it is short or repeats itself.  Of any other, the
 shares of character classes and of common function words are compared by
 Jensen-Shannon distance with references learned from the corpus for each language;
-a text that is far from all of them is no prose.  Each comparison has a minimum
-length, since the histogram of a short text is far from any reference by chance.
+a text that is far from all of them is no prose.  Only texts in a language that has
+a reference are judged so, since prose in any other is far from all of them too.  Each
+comparison has a minimum length, since the histogram of a short text is far from any
+reference by chance.
 """
 
 from __future__ import annotations
@@ -52,27 +54,27 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang", *COUNTS, "classes", "common"])
 
 
-def references(measured: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Class and word distribution of each language: the median share of each class, the mean share of each word."""
+def references(measured: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Class and word distribution of each language with enough documents: the median share of each class, the mean share of each word."""
     usable = measured.filter(~F.col("base_failed"))
     middle = F.array(*[F.percentile_approx(F.col("classes")[i], 0.5) for i in range(len(CLASSES))])
     mean = F.array(*[F.avg(F.col("common")[i]) for i in range(len(VOCABULARY) + 1)])
     found = [F.count("*").alias("n"), middle.alias("classes"), mean.alias("common")]
     rows = usable.filter("lang IS NOT NULL").groupBy("lang").agg(*found).filter(F.col("n") >= MIN_DOCUMENTS).collect()
-    rows = rows or [r for r in usable.agg(*found).collect() if r.n]
-    return [(np.array(r.classes) / max(sum(r.classes), 1e-9), np.array(r.common)) for r in rows]
+    return {r.lang: (np.array(r.classes) / max(sum(r.classes), 1e-9), np.array(r.common)) for r in rows}
 
 
-def _judge(known: list[tuple[np.ndarray, np.ndarray]]):
+def _judge(known: dict[str, tuple[np.ndarray, np.ndarray]]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             classes, common = (batch.column(c).flatten().to_numpy().reshape(batch.num_rows, -1) for c in ("classes", "common"))
-            form = np.min([distance(classes, c) for c, _ in known] or [np.zeros(batch.num_rows)], axis=0)
-            wording = np.min([distance(common, w) for _, w in known] or [np.zeros(batch.num_rows)], axis=0)
+            form = np.min([distance(classes, c) for c, _ in known.values()] or [np.zeros(batch.num_rows)], axis=0)
+            wording = np.min([distance(common, w) for _, w in known.values()] or [np.zeros(batch.num_rows)], axis=0)
             n_words, chars = batch.column("n_words").to_numpy(), batch.column("word_chars").to_numpy()
             odd = (form > CLASS_LIMIT) & (chars >= CLASS_MIN_CHARS) | (wording > WORD_LIMIT) & (n_words >= WORD_MIN_WORDS)
+            odd &= np.array([lang in known for lang in batch.column("lang").to_pylist()])
             failed = batch.column("base_failed")
             kept = ~failed.to_numpy(zero_copy_only=False) & ~odd
             columns = [batch.column("doc_id"), *(batch.column(c) for c in COUNTS), failed, pa.array(kept), pa.array(form), pa.array(wording)]
@@ -84,10 +86,10 @@ def _judge(known: list[tuple[np.ndarray, np.ndarray]]):
 def judge_quality(docs: DataFrame, store: TableStore | None = None) -> DataFrame:
     """``doc_id``, the counts of each text, ``base_failed``, ``kept`` and both distances, for every row of ``docs``.
 
-    ``docs`` has ``doc_id, text, lang``; ``lang`` may be missing and only serves to learn
-    the references.  ``base_failed`` marks texts under 50 words and those of which more
+    ``docs`` has ``doc_id, text, lang``; ``lang`` may be missing.  A text whose language is
+    missing or has fewer than 30 usable documents is kept unless ``base_failed``.  ``base_failed`` marks texts under 50 words and those of which more
     than half lies in repeated three-word windows; they are never kept.  A missing text
-    has no words.  If no language has 30 usable documents, all of them make one reference.
+    has no words.  The distances are those from the nearest reference, 0 if there is none.
     """
     store = store or TableStore(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", "lang")

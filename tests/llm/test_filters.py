@@ -72,6 +72,15 @@ def test_quality_rules_count_and_reject_other_forms(spark):
     assert judge_quality(documents(spark, [])).count() == 0
 
 
+def test_prose_in_languages_without_reference_is_kept(spark):
+    rows = [(i, prose("en", 200, i), "en", "s") for i in range(40)]
+    rows += [(100 + i, prose("fr", 200, i), "fr" if i < 5 else None, "s") for i in range(10)]
+    rows += [(200, prose("fr", 200, 20), "en", "s"), (201, "the " * 80, "fr", "s")]
+    got = {r.doc_id: r for r in judge_quality(documents(spark, rows)).collect()}
+    assert all(r.kept for i, r in got.items() if i < 200)
+    assert got[100].word_distance > 0.35 and not got[200].kept and not got[201].kept
+
+
 def test_distance_of_distributions():
     p = np.array([[1.0, 0.0], [0.5, 0.5]])
     assert np.allclose(distance(p, np.array([0.0, 1.0])), [1.0, 0.5579230452841438])
