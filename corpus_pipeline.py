@@ -6,6 +6,7 @@ Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage bef
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingworks.llm import jobs
 from ratingworks.llm.decontamination import drop_contaminated
@@ -28,11 +29,12 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return jobs.write_tokens(docs)
+    """Copies of a document are spread over all files, as the mixture has them."""
+    return jobs.write_tokens(docs.withColumn("place", F.xxhash64("doc_id", "text", "copy")), ["place"])
 
 
 STAGES = [

@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,11 +84,11 @@ def render_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.render_conversations(read(spark, data_dir, "conversations"))
 
 
-def write_tokens(docs: DataFrame) -> DataFrame:
+def write_tokens(docs: DataFrame, order: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """Write the token files of ``docs`` and read back where each document lies, with a checksum of its ids."""
     spark = docs.sparkSession
     path = TableStore(spark).path("tokens")
-    token_files.write_token_files(docs, path, tokenizer_path("word_bpe_49k.json"), END_ID)
+    token_files.write_token_files(docs, path, tokenizer_path("word_bpe_49k.json"), END_ID, order)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -12,7 +12,7 @@ import json
 import os
 import string
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from unicodedata import is_normalized
 
@@ -126,19 +126,20 @@ def _encode_blocks(tokenizer: str, end_id: int):
     return run
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, order: Sequence[str] = ("doc_id", "text")) -> None:
     """Encode every text of ``docs`` (``doc_id, text``) and write the ids to the new folder ``path``.
 
     ``tokenizer_file`` is a file of the tokenizers library whose tokenizer drops white
     space; no special tokens are added but ``end_id`` after each document.  A missing text has
-    only that one.  Rows that share an id are ordered by their text; rows without an
-    id come first.  Other columns are ignored.
+    only that one.  Documents are written in the ``order`` of these columns, missing
+    values first.  Other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    ordered = docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    others = [c for c in order if c not in ("doc_id", "text")]
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *others)
+    ordered = docs.repartitionByRange(parts, order[0]).sortWithinPartitions(*order).select("doc_id", "text")
     ordered.mapInArrow(_encode_blocks(tokenizer, end_id), BLOCKS_DDL).write.parquet(path)
 
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from ratingworks.llm import simple8b
 from ratingworks.llm.conversations import render_conversations
 from ratingworks.llm.mixing import mix_sources, poisson_table
@@ -39,6 +40,15 @@ def test_words_encode_as_whole_texts_do(texts):
     assert counts.tolist() == [len(x) for x in whole] and ids.tolist() == [i for x in whole for i in x]
 
 
+def test_copies_stay_mixed_in_token_files(spark):
+    rows = [(i, prose("en", 20, i), "en", "small" if i < 10 else "large") for i in range(200)]
+    mixed = corpus_pipeline.mix_to_weights(spark, documents(spark, rows), "")
+    written = corpus_pipeline.write_token_files(spark, mixed, "").orderBy("start").collect()
+    ids = [r.doc_id for r in written]
+    assert Counter(ids) == Counter(r.doc_id for r in mixed.collect())
+    assert sum(a == b for a, b in zip(ids, ids[1:])) < 30
+
+
 def test_token_files_round_trip(spark, scratch):
     rows = [r for r in odd_rows() if r[0] != 9] + [(20 + i, prose("en", 400, i)) for i in range(30)]
     write_token_files(documents(spark, rows), f"{scratch}/tokens", TOKENIZER, 2)
