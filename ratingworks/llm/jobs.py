@@ -1,7 +1,8 @@
 """One job per operator, each taking ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents`` (``doc_id, text, lang, source``), ``labels`` (``doc_id, toxic``),
-``benchmark`` (``item_id, text``) and ``conversations`` (``conv_id, turn, role, text``) as Parquet.
+``benchmark`` (``item_id, text``), ``conversations`` (``conv_id, turn, role, text``) and ``embeddings``
+(``vec_id, embedding``) as Parquet.
 """
 
 from __future__ import annotations
@@ -13,16 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingworks.llm import (
+    clusters,
     conversations,
     decontamination,
     language,
     mixing,
     near_duplicates,
     passages,
+    personal_data,
     quality_rules,
     token_files,
     toxicity,
     weak_labels,
+    whitening,
 )
 from ratingworks.plans.jobs import table_path
 from ratingworks.plans.store import TableStore
@@ -107,3 +111,27 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read(spark, data_dir, "documents"), id_remainder(5) == 0
     found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, and how close its members are."""
+    return clusters.cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four strongest directions, each with variance 1."""
+    return whitening.whiten_vectors(read(spark, data_dir, "embeddings"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of it the plain rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = personal_data.find_personal_data(read(spark, data_dir, "documents"))
+    by_rule = F.filter("spans", lambda s: s["by_rule"])
+    return found.select("doc_id", *map(counted, ("email", "ip", "card", "phone")), F.sha2(listed(by_rule), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
