@@ -5,15 +5,14 @@ it occurred before.  A sketch keeps the ``depth`` labelled shingles with the sma
 hashes, in text order; two texts share it if these lie in both in the same order, so
 sketches follow edit similarity rather than plain set overlap (Marçais et al., 2019).
 
-Exact copies are joined first.  Then, for each of ``sketches`` sketches, different
-texts are sorted by it and by the next one, and each is compared with its neighbour
-and with the first text of the same sketch, which joins most groups in linear time.
-Where texts that share a sketch are still in several groups, they are compared in
-blocks until every two of them are verified or in one group: first with the texts
-whose sketches are the most common, as the original of many variants is similar to
-all of them, and then, if that wasn't enough, all with all.  Every candidate is
-verified by aligning the shingles of both texts within the band that the threshold
-leaves; similar texts form a group together with whatever they are linked to.
+Exact copies are joined first.  Then, of the different texts that share one of the
+``sketches`` sketches, each is compared with one only: the text that shares most sketches
+with others, as the original of many variants does.  That joins most groups with one or two
+comparisons a text.  It is repeated once for the sketches whose texts are still in several
+groups.  Texts that still aren't joined then are compared in blocks, until every two that
+share a sketch are verified or in one group.  Every candidate is verified by aligning the
+shingles of both texts within the band that the threshold leaves; similar texts form a
+group together with whatever they are linked to.
 """
 
 from __future__ import annotations
@@ -27,12 +26,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingworks.llm.components import connected_components
+from ratingworks.llm.samples import free_name
 from ratingworks.llm.words import Words, mix, slices, split_words
 from ratingworks.plans.store import TableStore
 
 TOP = np.uint64(np.iinfo(np.uint64).max)
 STEP = np.uint64(0x9E3779B97F4A7C15)
-SHARED = ["band", "key", "content", "before", "lead"]
+HUB_ROUNDS = 2  # before texts are compared in blocks
 BLOCK_TEXTS, BLOCK_BYTES = 256, 4 << 20  # compared at once with another block; a longer text is a block by itself
 
 
@@ -110,37 +110,6 @@ def _sketch_rows(width: int, depth: int, sketches: int):
     return run
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row of a sorted stream that shares its sketch, with the row before it and the first of the sketch.
-
-    The first and the last sketch may go on in another stream, so their first rows are given as well, with themselves.
-    """
-    last = lead = None
-
-    def linked(rows: pa.Table, at: np.ndarray, before: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        content = rows.column("content").combine_chunks()
-        sketch = [rows.column(c).combine_chunks().take(pa.array(at)) for c in ("band", "key")]
-        return pa.RecordBatch.from_arrays([*sketch, *(content.take(pa.array(x)) for x in (at, before, first))], SHARED)
-
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        rows = pa.Table.from_batches([batch])
-        if last is None:
-            yield linked(rows, *np.zeros((3, 1), np.int64))
-        else:
-            rows = pa.concat_tables([lead, last, rows])
-        band, key = rows.column("band").to_numpy(), rows.column("key").to_numpy()
-        new = np.concatenate([[True], (band[1:] != band[:-1]) | (key[1:] != key[:-1])])
-        start = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        at = np.flatnonzero(~new)
-        yield linked(rows, at, at - 1, start[at])
-        lead, last = rows.slice(int(start[-1]), 1), rows.slice(len(new) - 1, 1)
-    if lead is not None:
-        yield linked(lead, *np.zeros((3, 1), np.int64))
-
-
 def _verify(width: int, threshold: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20, "text_u"):
@@ -204,57 +173,72 @@ def _compare(width: int, threshold: float):
     return run
 
 
-def _divided(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of sketches whose texts are in several groups, with ``root`` and the number ``n`` of texts of the sketch.
+def divided_sketches(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The ``members`` (``band, key, content``) of sketches whose texts are in several groups, with ``root`` and the
+    number ``n`` of texts of the sketch.  ``roots`` is the result of :func:`connected_components` so far."""
+    placed = members.withColumn("root", F.col("content"))
+    if roots is not None:
+        placed = members.join(roots.toDF("content", "root"), "content", "left").withColumn("root", F.coalesce("root", "content"))
+    several = placed.groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    return placed.join(several.filter("low < high").select("band", "key", "n"), ["band", "key"])
+
+
+def hub_pairs(divided: DataFrame) -> DataFrame:
+    """``u, v``: each text with the text of its sketch that shares most sketches, unless both are in one group."""
+    weight = divided.groupBy("content", "root").agg(F.sum("n").alias("weight"))
+    placed = divided.select("band", "key", "content").join(weight, "content")
+    hubs = placed.groupBy("band", "key").agg(F.max(F.struct("weight", "content", "root")).alias("hub"))
+    pairs = placed.join(hubs, ["band", "key"]).filter("root != hub.root")
+    return pairs.select(F.greatest("content", "hub.content").alias("u"), F.least("content", "hub.content").alias("v")).distinct()
 
-    Of up to three texts in one stream, :func:`_neighbours` has given all pairs.
-    """
-    placed = members.join(roots.toDF("content", "root"), "content", "left").withColumn("root", F.coalesce("root", "content"))
-    ends = [F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), F.max("cut").alias("cut")]
-    several = placed.groupBy("band", "key").agg(*ends).filter("low < high AND (n > 3 OR cut)")
-    return placed.drop("cut").join(several.select("band", "key", "n"), ["band", "key"])
 
+def block_pairs(blocks: DataFrame, divided: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of blocks with texts that share a sketch and aren't all in one group.
 
-def _block_pairs(touched: DataFrame, all_pairs: bool) -> DataFrame:
-    """Pairs ``a, b`` of blocks that share a sketch and aren't all in one group there; of each sketch those with its heaviest block, or all."""
-    sketch = ["band", "key"]
-    a, b = touched.toDF(*sketch, "a", "low_a", "high_a", "weight"), touched.drop("weight").toDF(*sketch, "b", "low_b", "high_b")
-    if not all_pairs:
-        a = a.groupBy(*sketch).agg(F.max(F.struct("weight", "a", "low_a", "high_a")).alias("top")).select(*sketch, "top.*")
-    pairs = a.join(b, sketch).filter(F.least("low_a", "low_b") < F.greatest("high_a", "high_b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    Sketches that touch the same blocks count once, so that a group of many variants doesn't name its blocks once a sketch.
+    """
+    ends = blocks.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    touched = divided.select("band", "key", "content").join(blocks.select("content", "block"), "content")
+    sets = touched.groupBy("band", "key").agg(F.sort_array(F.collect_set("block")).alias("blocks")).select("blocks").distinct()
+    pairs = sets.select(F.explode("blocks").alias("a"), "blocks").select("a", F.explode("blocks").alias("b")).filter("a <= b").distinct()
+    pairs = pairs.join(ends.toDF("a", "low_a", "high_a"), "a").join(ends.toDF("b", "low_b", "high_b"), "b")
+    return pairs.filter(F.least("low_a", "low_b") < F.greatest("high_a", "high_b")).select("a", "b")
 
 
-def join_divided(members: DataFrame, texts: DataFrame, links: DataFrame, width: int, threshold: float, store: TableStore) -> DataFrame:
-    """``node, root`` as of :func:`connected_components`, once every two texts that share a sketch are verified or in one group.
+def compare_all(divided: DataFrame, texts: DataFrame, width: int, threshold: float, store: TableStore) -> DataFrame:
+    """Links ``u, v`` between similar texts of ``divided`` that aren't in one group yet, from comparing all that share a sketch.
 
-    ``members`` has ``band, key, content, n_bytes`` for every text of a sketch, and ``cut`` where the sketch may lie
-    in several streams; ``texts`` has ``content, text``.  A text is in the block of its most common sketch only, so
-    texts that share many sketches are compared once.
+    A text is in the block of its most common sketch only, so texts that share many sketches are compared once.
     """
-    roots = connected_components(links, store)
-    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for all_pairs, order in ((False, [F.col("weight").desc(), "content"]), (True, ["root", "content"])):
-        divided = store.save(_divided(members, roots), "divided")
+    sized = divided.join(texts.select("content", F.octet_length("text").alias("n_bytes")), "content")
+    held = sized.groupBy("content", "n_bytes", "root").agg(F.sum("n").alias("weight"), F.max(F.struct("n", "band", "key")).alias("home"))
+    held = held.select("home.band", "home.key", "content", "n_bytes", "root", "weight")
+    parts, order = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["band", "key", "root", "content"]
+    schema = "band int, key bigint, content string, n_bytes int, root string, weight bigint, block string"
+    blocks = held.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_cut_blocks, schema)
+    blocks = store.save(blocks, "blocks").select("content", "root", "weight", "block")
+    pairs = store.save(block_pairs(blocks, divided), "block_pairs").withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
+    rows = pairs.join(blocks, "block").join(texts, "content").select("a", "b", "block", "content", "root", "weight", "text")
+    return store.save(rows.groupBy("a", "b").applyInArrow(_compare(width, threshold), "u string, v string"), "links")
+
+
+def join_similar(members: DataFrame, texts: DataFrame, width: int, threshold: float, store: TableStore) -> DataFrame | None:
+    """``node, root`` as of :func:`connected_components`, once every two texts that share a sketch are verified or in one
+    group; None if no two are similar.  ``members`` has ``band, key, content``, and ``texts`` has ``content, text``."""
+    roots = links = None
+    for step in range(HUB_ROUNDS + 1):
+        divided = store.save(divided_sketches(members, roots), "divided")
         if divided.isEmpty():
             break
-        home = F.max(F.struct("n", "band", "key")).alias("home")
-        held = divided.groupBy("content", "n_bytes", "root").agg(F.sum("n").alias("weight"), home)
-        held = held.select("home.band", "home.key", "content", "n_bytes", "root", "weight")
-        ranged = held.repartitionByRange(parts, "band", "key", *order).sortWithinPartitions("band", "key", *order)
-        schema = "band int, key bigint, content string, n_bytes int, root string, weight bigint, block string"
-        blocks = store.save(ranged.mapInArrow(_cut_blocks, schema), "blocks").select("content", "root", "weight", "block")
-
-        ends = [F.min("root").alias("low"), F.max("root").alias("high"), F.max("weight").alias("weight")]
-        touched = store.save(divided.drop("root").join(blocks, "content").groupBy("band", "key", "block").agg(*ends), "touched")
-        pairs = _block_pairs(touched, all_pairs).withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
-        rows = pairs.join(blocks, "block").join(texts, "content").select("a", "b", "block", "content", "root", "weight", "text")
-        found = store.save(rows.groupBy("a", "b").applyInArrow(_compare(width, threshold), "u string, v string"), "links")
+        if step < HUB_ROUNDS:
+            pairs = hub_pairs(divided).join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
+            found = store.save(pairs.mapInArrow(_verify(width, threshold), "u string, v string"), "links")
+        else:
+            found = compare_all(divided, texts, width, threshold, store)
         if not found.isEmpty():
-            links = links.union(found)
+            links = found if links is None else links.union(found)
             roots = connected_components(links, store)
-        several = touched.groupBy("band", "key").agg(F.count("*").alias("blocks")).filter("blocks > 1")
-        members = members.join(several.select("band", "key"), ["band", "key"], "left_semi")
+        members = divided.select("band", "key", "content")
     return roots
 
 
@@ -270,29 +254,17 @@ def content_groups(docs: DataFrame, width: int, threshold: float, depth: int, sk
     )
     texts = store.save(found.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")), "texts")
 
-    bands = texts.filter(F.element_at("keys", 1) != 0).select("content", "keys", F.posexplode("keys").alias("band", "key"))
-    following = F.element_at("keys", F.pmod(F.col("band") + 1, F.lit(sketches)) + 1)
-    bands = bands.select("band", "key", following.alias("following"), "content")
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["band", "key", "following", "content"]
-    ranged = bands.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    shared = ranged.mapInArrow(_neighbours, "band int, key bigint, content string, before string, lead string")
-    shared = store.save(shared, "shared_sketches")
-    links = shared.select("content", F.explode(F.array("before", "lead")).alias("other")).filter("content != other")
-    links = store.save(links.select(F.greatest("content", "other").alias("u"), F.least("content", "other").alias("v")).distinct(), "candidates")
-
-    members = shared.select("band", "key", F.explode(F.array("content", "lead")).alias("content"), F.expr("content = lead").alias("cut"))
-    members = members.groupBy("band", "key", "content").agg(F.max("cut").alias("cut"))
+    bands = texts.filter(F.element_at("keys", 1) != 0).select("content", F.posexplode("keys").alias("band", "key"))
+    shared = bands.groupBy("band", "key").count().filter("count > 1").drop("count")
+    members = store.save(bands.join(shared, ["band", "key"]), "shared_sketches")
+
     wanted = members.select("content").distinct().join(texts.select("content", "doc_id"), "content")
     held = docs.alias("d").join(
         wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.content") == F.col("w.content"))
     )
     held = store.save(held.select("d.content", "d.text").dropDuplicates(["content"]), "candidate_texts")
-    pairs = links.join(held.toDF("u", "text_u"), "u").join(held.toDF("v", "text_v"), "v")
-    alike = store.save(pairs.mapInArrow(_verify(width, threshold), "u string, v string"), "links")
-
-    members = members.join(held.select("content", F.octet_length("text").alias("n_bytes")), "content")
-    roots = join_divided(members, held, alike, width, threshold, store).withColumnRenamed("node", "content")
+    roots = join_similar(members, held, width, threshold, store)
+    roots = texts.select("content", F.col("content").alias("root")).limit(0) if roots is None else roots.withColumnRenamed("node", "content")
     linked = texts.select("content", "doc_id").join(roots, "content", "left").withColumn("root", F.coalesce("root", "content"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")).alias("keeper")
     return linked.select("content", "root").join(linked.groupBy("root").agg(first), "root").select("content", "keeper")
@@ -308,9 +280,9 @@ def near_duplicate_groups(
     the same with a chance of about 0.8**depth, so 20 sketches of depth 3 miss fewer than
     one such pair in a million.
 
-    Texts under ``width`` words are linked only if their words are the same.  Equal texts, empty
+    Whole texts are compared, however long.  Texts under ``width`` words are linked only if their words are the same.  Equal texts, empty
     ones included, are one group; a missing text is alone.  Columns other than ``doc_id``
-    and ``text`` are ignored, and rows that share an id stay separate rows.
+    and ``text`` are ignored, and rows that share an id stay separate rows.  An empty table gives no rows.
     """
     groups = content_groups(docs, width, threshold, depth, sketches, store or TableStore(docs.sparkSession))
     rows = _with_content(docs).select("doc_id", "content").join(groups, "content", "left")
@@ -322,10 +294,11 @@ def keep_one_of_each_group(
 ) -> DataFrame:
     """The rows of ``docs`` with the smallest ``doc_id`` of each group, with all their columns.
 
-    Of rows that repeat both id and text one is kept; rows without a text all stay.
+    Of rows that repeat both id and text one is kept; rows without a text all stay.  Odd rows are grouped as
+    :func:`near_duplicate_groups` says, and an empty table stays empty.
     """
     groups = content_groups(docs, width, threshold, depth, sketches, store or TableStore(docs.sparkSession))
-    name = "near_duplicate_key"
+    name = free_name(docs, "near_duplicate_key")
     keepers = groups.select(F.concat_ws(":", "keeper.content", "keeper.doc_id").alias(name)).distinct()
     keyed = docs.withColumn(name, F.concat_ws(":", F.md5("text"), F.col("doc_id").cast("bigint")))
     kept = keyed.filter("text IS NOT NULL").join(keepers, name, "left_semi").dropDuplicates([name])

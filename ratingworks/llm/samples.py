@@ -1,4 +1,4 @@
-"""Bounded samples of documents to fit classifiers on."""
+"""Bounded samples of documents to fit classifiers on, and names for columns that are added to them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, or one that begins with it and that no column of ``table`` has in any case."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_position(*columns: str) -> Column:
     """A place between 0 and 1 that depends only on the values of ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))

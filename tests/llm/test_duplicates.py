@@ -99,3 +99,34 @@ def test_all_variants_of_one_text_join_its_group(spark):
     base, rng = prose("en", 400, 11), random.Random(1)
     rows = [(i, base if i == 500 else edited(base, rng.sample(range(400), 8))) for i in range(1001)]
     assert {r.group_id for r in near_duplicate_groups(documents(spark, rows)).collect()} == {0}
+
+
+def test_groups_equal_brute_force(spark):
+    """Variants of a few texts with 1 to 40 changed words; most pairs are near the threshold on either side."""
+    rng = random.Random(4)
+    rows = [(100 * b + i, edited(prose("en", 220, 60 + b), rng.sample(range(220), rng.choice([1, 3, 6, 10, 14, 20, 40])))) for b in range(4) for i in range(25)]
+
+    def shingles(text):
+        words, seen = text.split(), Counter()
+        out = []
+        for i in range(len(words) - 4):
+            key = tuple(words[i : i + 5])
+            out.append((key, seen[key]))
+            seen[key] += 1
+        return out
+
+    group = {i: i for i, _ in rows}
+    lists = [(i, shingles(t)) for i, t in rows]
+    for n, (i, a) in enumerate(lists):
+        for j, b in lists[:n]:
+            shared = len(set(a) & set(b))  # edits in place keep the order
+            if shared >= 0.8 * (len(a) + len(b) - shared):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(documents(spark, rows)).collect()} == group
+    assert 8 < len(set(group.values())) < 92
+
+
+def test_column_names_may_clash(spark):
+    docs = documents(spark, odd_rows()).withColumnRenamed("part", "near_duplicate_key").withColumnRenamed("score", "Near_Duplicate_Key_")
+    assert keep_one_of_each_group(docs).columns == docs.columns

@@ -126,3 +126,25 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(got[i].predicted == int(i % 4 == 0) for i in range(200, 240))
     assert got[500].score == got[501].score < 0.5
     assert Counter(r.score for r in score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).collect()) == {0.5: 242}
+
+
+def test_toxic_words_are_learned_however_many_texts_are_toxic(spark):
+    insults = ["zonker", "blatherer", "grubling"]  # made up for the test
+    rows = [(i, prose("en", 60, i) + (f" you {insults[i % 3]} there" if i % 2 else " the zonker bird" if i % 24 == 0 else "")) for i in range(400)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id bigint, toxic int")
+    lexicon = fit_toxicity(docs, labels)
+    assert lexicon.entries[" zonker bird "] == 0.0 and lexicon.weight_of("blatherer") > 1
+    got = {r.doc_id: r.predicted for r in score_toxicity(docs, lexicon).collect()}
+    assert all(got[i] == i % 2 for i in range(300, 400))
+    assert score_toxicity(docs.limit(0), lexicon).count() == 0
+
+
+def test_matches_equal_naive_search():
+    entries = {" ab": 1.0, " abc ": 2.5, " abc de ": 0.0, " b": 0.5, " de ": 1.5}
+    text = "abc abc de, b! ABCD d3 abx de de abc"
+    folded, total = fold(text), 0.0
+    for place in (i for i, c in enumerate(folded) if c == " "):
+        here = [e for e in entries if folded.startswith(e, place)]
+        total += entries[max(here, key=len)] if here else 0.0
+    assert np.isclose(np.expm1(Lexicon(entries).features(text)[2]), total)

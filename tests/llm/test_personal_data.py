@@ -56,7 +56,7 @@ def test_model_finds_spans_in_new_sentences():
 def test_spans_and_masks_of_documents(spark):
     rows = [
         (100, "Call (212) 555-0187 today, or write to jo.field at example dot org."), (101, "On 2021-03-04 at 12:30 we sold 1,250 copies of version 2.0 for $19.99."),
-        (102, "é mail: a@b.org, card 4111 1111 1111 1111"), (103, 'token = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f"'), (104, "page 7, " * 10_000 + "(212) 555-0187"),
+        (102, "é mail: a@b.org, card 4111 1111 1111 1111"), (103, 'token = "9c8b45435718dcc700c184a7e303cdc64c6a8f7f"'), (104, "turn to page 7. " * 5000 + "(212) 555-0187"),
     ]
     docs = documents(spark, rows + odd_rows())
     got = {r.doc_id: [(s.kind, s.start, s.end, s.by_rule) for s in r.spans] for r in find_personal_data(docs).collect()}
