@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratingworks.functions.columns import NO_GENRES, release_text
+from ratingworks.operators.prepare import attach_movies
 from ratingworks.operators.quantiles import exact_quantiles
 
 NUMERIC_PROFILE = ["userId", "movieId", "rating", "timestamp", "year"]
@@ -121,9 +122,13 @@ def released_after(df: DataFrame, cutoff: int = RELEASE_CUTOFF) -> DataFrame:
     )
 
 
-def counts_with_release(rows: DataFrame) -> DataFrame:
-    """Rows per movie with its (constant) release text."""
-    return rows.groupBy("movieId").agg(F.min("release").alias("release"), F.count(F.lit(1)).alias("n"))
+def counts_with_release(ratings: DataFrame, movies: DataFrame, cutoff: int = RELEASE_CUTOFF) -> DataFrame:
+    """Ratings per movie released after ``cutoff``, with its release text.
+
+    Ratings are counted by movie before they meet the catalogue ``movies``.
+    """
+    counted = attach_movies(counts_by(ratings, "movieId"), movies).withColumn("release", release_text("title"))
+    return counted.filter(F.col("release").try_cast("int") > cutoff).select("movieId", "release", "n")
 
 
 def box_stats(df: DataFrame, group: str = "release", value: str = "n") -> DataFrame:
@@ -169,11 +174,10 @@ def box_stats(df: DataFrame, group: str = "release", value: str = "n") -> DataFr
     )
 
 
-def movie_means(df: DataFrame) -> DataFrame:
-    """Mean rating per movie with its title and genres (constant per movie)."""
-    return df.groupBy("movieId").agg(
-        F.avg("rating").alias("r"), F.min("title").alias("title"), F.min("genres").alias("genres")
-    )
+def movie_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean rating per movie, with its title and genres from the catalogue ``movies``."""
+    means = ratings.groupBy("movieId").agg(F.avg("rating").alias("r"))
+    return attach_movies(means, movies).select("movieId", "r", "title", "genres")
 
 
 def genre_tags(movies: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingworks.operators.model import BiasModel, lookup
+from ratingworks.operators.model import BiasModel, Saver, keep, lookup
 
 
 def movie_scores(model: BiasModel, movie_keys: DataFrame) -> DataFrame:
@@ -46,21 +46,19 @@ def leaderboard(effects: DataFrame, mu: float, movies: DataFrame, n: int = 20) -
     )
 
 
-def recommend(fit_set: DataFrame, model: BiasModel, n: int = 10) -> DataFrame:
+def recommend(fit_set: DataFrame, model: BiasModel, movies: DataFrame, n: int = 10, save: Saver = keep) -> DataFrame:
     """Per user of ``fit_set``, the ``n`` unrated movies with the highest prediction.
 
     Candidates are the movies of the movie effect table; genres and year come
-    from the movie's rows in ``fit_set``; candidates without a prediction are
+    from the catalogue ``movies``; candidates without a prediction are
     skipped.  Returns ``userId, rank, movieId, pred``.
     """
-    keys = fit_set.groupBy("movieId").agg(F.min(F.struct("genres", "year")).alias("k")).select(
-        "movieId", "k.genres", "k.year"
-    )
+    keys = movies.select("movieId", "genres", "year")
     candidates = model.tables["b_m"].select("movieId").filter(F.col("movieId").isNotNull())
     scores = movie_scores(model, candidates.join(keys, "movieId", "left")).filter(F.col("s").isNotNull())
     # The global order of candidates; one row per catalogued movie.
-    ranks = scores.withColumn("g", F.row_number().over(Window.orderBy(F.desc("s"), "movieId")))
-    total = scores.count()
+    ranks = save(scores.withColumn("g", F.row_number().over(Window.orderBy(F.desc("s"), "movieId"))), "movie_ranks")
+    total = ranks.count()
 
     rated = fit_set.select("userId", "movieId").join(ranks.select("movieId", "g"), "movieId")
     per_user = Window.partitionBy("userId").orderBy("g")

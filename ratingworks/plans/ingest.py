@@ -4,7 +4,8 @@ Every run looks for files that aren't applied yet.  Their lines are judged toget
 staged in one folder per file; then each folder is moved, in order of file name, into the
 table of applied lines.  The move is a single rename, which both applies the file and
 records it: a stop leaves a file either applied with all its lines, good and rejected, or
-not at all, and the next run stages what is missing again.
+not at all, and the next run stages what is missing again.  Of runs that overlap, the first to move a
+file applies it, and the others drop their copy.
 
 The merge rule is a maximum over a total order (:mod:`ratingworks.operators.merge`), so the
 merged table doesn't depend on the number or timing of runs.  On a store without atomic
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingworks.operators.merge import merge_deliveries
+from ratingworks.plans.files import delete_folder, move_once
 from ratingworks.sources.deliveries import GOOD_COLUMNS, assess_rating_lines
 
 ASSESSED = "line_no bigint, line string, userId bigint, movieId bigint, rating double, timestamp bigint, reason string, file_name string"
@@ -44,19 +46,17 @@ def applied_lines(spark: SparkSession, state: str) -> DataFrame:
 
 
 def apply_new_files(spark: SparkSession, lines: DataFrame, state: str, stop_after: int | None = None) -> int:
-    """Apply the files of ``lines`` that aren't yet, or the first ``stop_after`` of them; returns how many."""
+    """Apply the files of ``lines`` that aren't yet, or the first ``stop_after`` of them; returns how many this run has applied."""
     applied = Folder(spark, f"{state}/applied")
     known = applied_lines(spark, state).select("file_name").distinct()
     new = assess_rating_lines(lines.join(known, "file_name", "left_anti"))
     staged = f"{state}/staged-{uuid.uuid4().hex}"
     new.repartition("file_name").write.partitionBy("file_name").parquet(staged)
-    waiting = list(Folder(spark, staged).partitions().items())[:stop_after]
+    waiting, moved = list(Folder(spark, staged).partitions().items())[:stop_after], 0
     for name, path in waiting:
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(applied.path, name)
-        if not applied.files.rename(path, target):
-            raise OSError(f"could not apply {name}")
-    applied.files.delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged), True)
-    return len(waiting)
+        moved += move_once(spark, path.toString(), f"{applied.path}/{name}")
+    delete_folder(spark, staged)
+    return moved
 
 
 def ingest_files(spark: SparkSession, clean: DataFrame, lines: DataFrame, state: str) -> DataFrame:

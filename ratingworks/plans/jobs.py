@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingworks.operators import approx, backtest, explore, joint, merge, recommend, tuning
+from ratingworks.operators import approx, backtest, explore, history, joint, merge, recommend, similar, tuning
 from ratingworks.operators import model as bias
 from ratingworks.plans import ingest
 from ratingworks.plans.store import TableStore, shared_root
@@ -84,10 +84,8 @@ def movie_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current ratings; invalid and superseded records are stored beside them."""
-    study = open_study(spark, data_dir)
-    study.rating_rejects
-    return study.clean
+    """The current ratings; invalid and superseded records are quarantined in the same stored table."""
+    return open_study(spark, data_dir).clean
 
 
 def rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,15 +242,16 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.column_summary(open_study(spark, data_dir).fit_set)
+    study = open_study(spark, data_dir)
+    return explore.column_summary(study.store.save(study.fit_set.select(*explore.NUMERIC_PROFILE), "numeric_columns"))
 
 
 def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.frequencies(open_study(spark, data_dir).fit_set, "rating")
+    return explore.frequencies(open_study(spark, data_dir).training, "rating")
 
 
 def rating_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.shares(open_study(spark, data_dir).fit_set, "rating")
+    return explore.shares(open_study(spark, data_dir).training, "rating")
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,23 +259,28 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.counts_by(open_study(spark, data_dir).fit_set, "movieId")
+    return explore.counts_by(open_study(spark, data_dir).training, "movieId")
 
 
 def ratings_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.counts_by(open_study(spark, data_dir).fit_set, "userId")
+    return explore.counts_by(open_study(spark, data_dir).training, "userId")
+
+
+def count_histogram(study: RatingStudy, key: str) -> DataFrame:
+    """Ten log-spaced bins of the training ratings per ``key``, which are counted once and stored."""
+    return explore.log_histogram(study.store.save(explore.counts_by(study.training, key), f"{key}_counts"))
 
 
 def movie_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.log_histogram(explore.counts_by(open_study(spark, data_dir).fit_set, "movieId"))
+    return count_histogram(open_study(spark, data_dir), "movieId")
 
 
 def user_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.log_histogram(explore.counts_by(open_study(spark, data_dir).fit_set, "userId"))
+    return count_histogram(open_study(spark, data_dir), "userId")
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_study(spark, data_dir).fit_set.agg(F.avg("rating").alias("mean_rating"))
+    return open_study(spark, data_dir).training.agg(F.avg("rating").alias("mean_rating"))
 
 
 def ratings_released_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,33 +288,35 @@ def ratings_released_after(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_counts_with_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = explore.released_after(open_study(spark, data_dir).fit_set)
-    return explore.counts_with_release(rows)
+    study = open_study(spark, data_dir)
+    return explore.counts_with_release(study.training, study.movies)
 
 
 def release_year_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     study = open_study(spark, data_dir)
-    counts = study.store.save(explore.counts_with_release(explore.released_after(study.fit_set)), "release_counts")
+    counts = study.store.save(explore.counts_with_release(study.training, study.movies), "release_counts")
     return explore.box_stats(counts)
 
 
 def movie_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.movie_means(open_study(spark, data_dir).fit_set).select("movieId", "r", "title", "genres")
+    study = open_study(spark, data_dir)
+    return explore.movie_means(study.training, study.movies)
 
 
 def movie_genre_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.genre_tags(explore.movie_means(open_study(spark, data_dir).fit_set))
+    study = open_study(spark, data_dir)
+    return explore.genre_tags(explore.movie_means(study.training, study.movies))
 
 
 def genre_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    means = explore.movie_means(open_study(spark, data_dir).fit_set)
-    return explore.tag_means(explore.genre_tags(means))
+    study = open_study(spark, data_dir)
+    return explore.tag_means(explore.genre_tags(explore.movie_means(study.training, study.movies)))
 
 
 def genre_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    fit = open_study(spark, data_dir).fit_set
-    tags = explore.tag_means(explore.genre_tags(explore.movie_means(fit)))
-    return explore.tag_ranking(tags, bias.global_mean(fit))
+    study = open_study(spark, data_dir)
+    tags = explore.tag_means(explore.genre_tags(explore.movie_means(study.training, study.movies)))
+    return explore.tag_ranking(tags, bias.global_mean(study.training))
 
 
 # Approximate profiles
@@ -338,10 +344,16 @@ def movie_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     study = open_study(spark, data_dir)
-    recs = recommend.recommend(study.fit_set, study.final_model, 10)
+    recs = recommend.recommend(study.training, study.final_model, study.movies, 10, save=study.store)
     return study.store.save(recs, "recommendations")
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most alike each movie in how the same training users rated both."""
+    study = open_study(spark, data_dir)
+    return study.store.save(similar.similar_movies(study.training, study.lam), "similar_movies")
+
+
 def validation_rmse_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = open_study(spark, data_dir).predictions
     return preds.groupBy("year").agg(F.count(F.lit(1)).alias("n"), bias.rmse(preds).alias("rmse"))
@@ -361,6 +373,20 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.store.save(report, "orphan_ratings")
 
 
+# Ratings in time
+
+
+def rating_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean rating beside what was known of its movie and its user just before it."""
+    return history.ratings_in_context(open_study(spark, data_dir).clean)
+
+
+def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sittings in which users rate movies one after another, from all valid records."""
+    ratings = landed.read_ratings(spark, table_path(data_dir, "ratings"))
+    return history.rating_sessions(ratings.filter(landed.is_valid_record()))
+
+
 # Deliveries
 
 
@@ -455,20 +481,20 @@ def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables behind the report's charts in one long table ``(chart, item, measure, value)``."""
     study = open_study(spark, data_dir)
-    fit = study.fit_set
+    fit = study.training
     parts = []
     bars = explore.frequencies(fit, "rating")
     parts.append(bars.select(F.lit("rating_bars").alias("chart"), F.col("rating").cast("string").alias("item"),
                              F.lit("n").alias("measure"), F.col("n").cast("double").alias("value")))
     for chart, key in (("movie_count_histogram", "movieId"), ("user_count_histogram", "userId")):
-        hist = explore.log_histogram(explore.counts_by(fit, key))
+        hist = count_histogram(study, key)
         parts.append(
             hist.select(F.lit(chart).alias("chart"), F.col("bin").cast("string").alias("item"),
                         F.explode(F.map_from_arrays(F.array(F.lit("low"), F.lit("high"), F.lit("n_keys")),
                                                     F.array("low", "high", F.col("n_keys").cast("double")))))
             .select("chart", "item", F.col("key").alias("measure"), "value")
         )
-    boxes = explore.box_stats(study.store.save(explore.counts_with_release(explore.released_after(fit)), "chart_release_counts"))
+    boxes = explore.box_stats(study.store.save(explore.counts_with_release(study.training, study.movies), "chart_release_counts"))
     measures = ["movies", "q1", "median", "q3", "lower", "upper"]
     parts.append(
         boxes.select(F.lit("release_year_boxes").alias("chart"), F.col("release").alias("item"),
@@ -480,7 +506,7 @@ def report_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         boxes.select(F.lit("release_year_boxes").alias("chart"), F.col("release").alias("item"),
                      F.lit("outlier").alias("measure"), F.explode(F.col("outliers").cast("array<double>")).alias("value"))
     )
-    tags = explore.tag_means(explore.genre_tags(explore.movie_means(fit)))
+    tags = explore.tag_means(explore.genre_tags(explore.movie_means(fit, study.movies)))
     parts.append(tags.select(F.lit("genre_bars").alias("chart"), F.col("tag").alias("item"),
                              F.lit("r").alias("measure"), F.col("r").alias("value")))
     parts.append(fit.agg(F.avg("rating").alias("value")).select(

@@ -506,3 +506,41 @@ APPROX_LAMBDA_SWEEP_SQL = study_sql("SELECT * FROM sweep").replace(
     f"tune_test AS (SELECT * FROM inner_split WHERE is_holdout AND {_USER_SHARE} < 0.2 "
     "AND movieId IN (SELECT movieId FROM tune_train)),",
 )
+
+RATING_IN_CONTEXT_SQL = "WITH " + CLEAN.strip() + """
+SELECT userId, movieId, rating, timestamp,
+       count(*) OVER m AS movie_n, avg(rating) OVER m AS movie_mean,
+       count(*) OVER u AS user_n, avg(rating) OVER u AS user_mean
+FROM clean
+WINDOW m AS (PARTITION BY movieId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       u AS (PARTITION BY userId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+RATING_SESSIONS_SQL = f"""
+WITH counted AS (
+  SELECT DISTINCT userId, movieId, rating, timestamp FROM ratings
+  WHERE movieId IS NOT NULL AND timestamp IS NOT NULL AND rating IN {STAR_VALUES}
+),
+spaced AS (
+  SELECT *, coalesce(timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) >= 1800, true) AS begins FROM counted
+),
+numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY userId ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS session FROM spaced
+)
+SELECT userId, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS n, avg(rating) AS mean_rating
+FROM numbered GROUP BY userId, session
+"""
+
+SIMILAR_MOVIES_SQL = study_sql("""
+SELECT movieId, CAST(rank AS INTEGER) AS rank, similar_movieId, similarity, shared_users FROM (
+  SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, similar_movieId) AS rank FROM (
+    SELECT a.movieId, b.movieId AS similar_movieId, count(*) AS shared_users,
+           round(sum(a.d * b.d) / sqrt(sum(a.d * a.d) * sum(b.d * b.d)) * count(*) / (count(*) + (SELECT "lambda" FROM best)), 9) AS similarity
+    FROM (SELECT userId, movieId, rating - avg(rating) OVER (PARTITION BY userId) AS d FROM fit) a
+    JOIN (SELECT userId, movieId, rating - avg(rating) OVER (PARTITION BY userId) AS d FROM fit) b
+      ON a.userId = b.userId AND a.movieId <> b.movieId
+    GROUP BY a.movieId, b.movieId
+    HAVING sum(a.d * a.d) > 0 AND sum(b.d * b.d) > 0
+  ) WHERE similarity > 0
+) WHERE rank <= 10
+""")

@@ -76,15 +76,20 @@ class RatingStudy:
         return self.store.save(catalogue.movie_line_rejects(self.movie_lines), "movie_rejects")
 
     @cached_property
+    def assessed_ratings(self) -> DataFrame:
+        """All landed records, each with the reason for which it is rejected."""
+        return self.store.save(landed.assess_ratings(self.ratings), "assessed_ratings")
+
+    @property
     def rating_rejects(self) -> DataFrame:
         """Landed records that :attr:`clean` doesn't keep, with the reason."""
-        return self.store.save(landed.rating_rejects(self.ratings), "rating_rejects")
+        return landed.rejected_ratings(self.assessed_ratings)
 
     @cached_property
     def clean(self) -> DataFrame:
         if self.cleaned:
             return self.store.save(self.ratings, "clean_ratings")
-        return self.store.save(landed.clean_ratings(self.ratings), "clean_ratings")
+        return landed.current_ratings(self.assessed_ratings)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -111,6 +116,11 @@ class RatingStudy:
         """The training rows of the outer split, with their seven columns."""
         return self.split.filter(~F.col("is_holdout")).select(*ENRICHED_COLUMNS)
 
+    @property
+    def training(self) -> DataFrame:
+        """The training rows without their movie's columns."""
+        return self.split_ratings.filter(~F.col("is_holdout")).select("userId", "movieId", "rating", "timestamp")
+
     @property
     def validation(self) -> DataFrame:
         return self.split.filter(F.col("is_holdout")).select(*ENRICHED_COLUMNS)

@@ -27,7 +27,7 @@ def split_movie_lines(lines: DataFrame) -> DataFrame:
     return lines.select(
         "line_no",
         "line",
-        F.when(id_text.rlike(r"^[+-]?[0-9]+$"), id_text.try_cast("bigint")).alias("movieId"),
+        F.when(id_text.rlike(r"^[+-]?[0-9]+\z"), id_text.try_cast("bigint")).alias("movieId"),
         F.coalesce(F.get(fields, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(fields, 2), F.lit("")).alias("genres"),
     )

@@ -28,7 +28,7 @@ def read_rating_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _unsigned(c: Column) -> Column:
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def assess_rating_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def assess_rating_lines(lines: DataFrame) -> DataFrame:
     fields = F.split(body, "::|\t", -1)
     user, movie, stamp = (_unsigned(F.trim(F.get(fields, i))) for i in (0, 1, 3))
     rating_text = F.trim(F.get(fields, 2))
-    rating = F.when(rating_text.rlike(r"^[0-9]+(\.[0-9]+)?$"), rating_text.try_cast("double"))
+    rating = F.when(rating_text.rlike(r"^[0-9]+(\.[0-9]+)?\z"), rating_text.try_cast("double"))
     reason = (
         F.when(F.trim(body) == "", "blank")
         .when(F.size(fields) != 4, "field_count")

@@ -3,14 +3,13 @@
 A record is valid when ``movieId`` and ``timestamp`` are present and ``rating``
 is one of the ten star values.  For each ``(userId, movieId)`` the current
 rating is the valid record with the largest ``timestamp``, then ``received_at``,
-then ``rating``.  Both results are order-free: one hash aggregation per pair,
-so file layout and arrival order do not matter and a hot movie only means many
-small groups.
+then ``rating``.  Results don't depend on file layout or arrival order, and a hot
+movie only means many small groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingworks.functions.columns import is_valid_rating
@@ -53,26 +52,26 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return current_per_pair(ratings.filter(is_valid_record()))
 
 
-def rating_rejects(ratings: DataFrame) -> DataFrame:
-    """Every input record that is not the kept row of :func:`clean_ratings`.
+def assess_ratings(ratings: DataFrame) -> DataFrame:
+    """Every distinct record with its ``copies`` and the ``reason`` for which it is rejected, null for the current one of its pair.
 
-    Invalid records carry the first failed rule.  Every valid record gets a row
-    id from the scan; per pair, the kept record is the one with the newest
-    ``(timestamp, received_at, rating)`` and, among exact copies, the smallest
-    id.  All other valid records are ``superseded``, so the rejects and the
-    clean table together hold each input row exactly once.  A pair with very
-    many copies is only a large partial aggregate, and the join back is left to
-    adaptive skew handling; no group is ever expanded in one task.
+    Invalid records carry the first failed rule; valid ones that aren't current are ``superseded``, and so are all copies but
+    one of a current record.  Copies are counted before records meet their pair, so a record that arrives very often
+    is one row there.
     """
-    invalid = ratings.select(*RATING_COLUMNS, reject_reason().alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
-    valid = ratings.filter(is_valid_record()).withColumn("_id", F.monotonically_increasing_id())
-    newest = F.max(F.struct("timestamp", "received_at", "rating", (-F.col("_id")).alias("_neg"))).alias("m")
-    kept = valid.groupBy(*PAIR).agg(newest).select(*PAIR, (-F.col("m._neg")).alias("_kept_id"))
-    superseded = (
-        valid.join(kept, PAIR)
-        .filter(F.col("_id") != F.col("_kept_id"))
-        .select(*RATING_COLUMNS, F.lit("superseded").alias("reason"))
-    )
-    return invalid.unionByName(superseded)
+    counted = ratings.groupBy(*RATING_COLUMNS).agg(F.count("*").alias("copies")).withColumn("_invalid", reject_reason())
+    newest = Window.partitionBy(*PAIR, F.col("_invalid").isNull()).orderBy(F.desc("timestamp"), F.desc("received_at"), F.desc("rating"))
+    superseded = F.when(F.row_number().over(newest) > 1, "superseded")
+    return counted.withColumn("reason", F.coalesce("_invalid", superseded)).drop("_invalid")
+
+
+def current_ratings(assessed: DataFrame) -> DataFrame:
+    """The current rating of each pair, from the result of :func:`assess_ratings`."""
+    return assessed.filter("reason IS NULL").select(*RATING_COLUMNS)
+
+
+def rejected_ratings(assessed: DataFrame) -> DataFrame:
+    """Every landed row that isn't a row of :func:`current_ratings`, so the two hold each row exactly once."""
+    extra = F.when(F.col("reason").isNull(), F.col("copies") - 1).otherwise(F.col("copies"))
+    repeated = assessed.withColumn("_extra", extra).filter("_extra > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_extra"))))
+    return repeated.select(*RATING_COLUMNS, F.coalesce("reason", F.lit("superseded")).alias("reason"))

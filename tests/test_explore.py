@@ -7,6 +7,7 @@ import pytest
 
 from ratingworks.operators import explore
 from ratingworks.operators.quantiles import exact_quantiles
+from ratingworks.sources.catalogue import parse_movie_lines
 from tests import fixture
 
 
@@ -15,6 +16,11 @@ def train(spark):
     return fixture.enriched(spark, fixture.TRAIN).cache()
 
 
+@pytest.fixture(scope="module")
+def movies(spark):
+    return parse_movie_lines(fixture.movie_lines(spark)).cache()
+
+
 def test_summary_of_rating(train):
     rows = {r["column"]: r for r in explore.column_summary(train).collect()}
     r = rows["rating"]
@@ -34,10 +40,10 @@ def test_null_genres_is_one_distinct_value(spark):
     assert explore.distinct_counts(df).first()["genres"] == 2
 
 
-def test_release_filter_and_boxplot(train):
+def test_release_filter_and_boxplot(train, movies):
     after = explore.released_after(train)
     assert 3 not in {r["movieId"] for r in after.collect()}
-    box = {r["release"]: r for r in explore.box_stats(explore.counts_with_release(after)).collect()}
+    box = {r["release"]: r for r in explore.box_stats(explore.counts_with_release(train, movies)).collect()}
     b = box["1995"]
     assert (b["q1"], b["median"], b["q3"], b["lower"], b["upper"], b["outliers"]) == (2.25, 2.5, 2.75, 2, 3, [])
 
@@ -51,10 +57,10 @@ def test_boxplot_outliers(spark):
     assert (b["lower"], b["upper"]) == (1, 14)
 
 
-def test_movie_and_genre_means(train):
-    means = {r["movieId"]: r["r"] for r in explore.movie_means(train).collect()}
+def test_movie_and_genre_means(train, movies):
+    means = {r["movieId"]: r["r"] for r in explore.movie_means(train, movies).collect()}
     assert means == {1: 4.5, 2: 3.25, 3: 1.25, 4: 1.5}
-    tags = {r["tag"]: r["r"] for r in explore.tag_means(explore.genre_tags(explore.movie_means(train))).collect()}
+    tags = {r["tag"]: r["r"] for r in explore.tag_means(explore.genre_tags(explore.movie_means(train, movies))).collect()}
     assert tags == {"Comedy": 2.875, "Drama": 3.0}
 
 
@@ -88,3 +94,18 @@ def test_exact_quantiles_match_numpy(spark, seed):
     for col, data in (("a", values), ("b", doubles)):
         want = np.quantile(np.array(data, dtype=float), probs)
         assert got[col] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
+
+
+def test_chart_tables_by_hand(train, movies):
+    assert [(r["pos"], r["userId"], r["movieId"]) for r in explore.preview(train, 3).collect()] == [(1, 1, 1), (2, 1, 2), (3, 1, 4)]
+    counts = {r["rating"]: r["n"] for r in explore.frequencies(train).collect()}
+    assert counts == {0.5: 1, 1.5: 1, 2.0: 1, 3.0: 1, 3.5: 1, 4.0: 1, 4.5: 1, 5.0: 1}
+    assert {r["share"] for r in explore.shares(train).collect()} == {0.125}
+    ranking = explore.tag_ranking(explore.tag_means(explore.genre_tags(explore.movie_means(train, movies))), 3.0).collect()
+    assert sorted((r["pos"], r["tag"], r["r"], r["mean_rating"]) for r in ranking) == [(1, "Comedy", 2.875, 3.0), (2, "Drama", 3.0, 3.0)]
+
+
+def test_ratings_are_counted_by_movie_before_titles_are_attached(train, movies):
+    for table in (explore.movie_means(train, movies), explore.counts_with_release(train, movies)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join") < plan.index("Aggregate")

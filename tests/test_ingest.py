@@ -71,3 +71,18 @@ def test_job_finds_new_files_of_its_folder(spark, scratch, delivery):
     delivery(("b.dat", 1, "3::1::4::10")).write.mode("append").parquet(f"{scratch}/rating_lines.parquet")
     assert jobs.resume_rating_line_ingest(spark, scratch).count() == 3
     assert before.count() == 2
+
+
+def test_overlapping_runs_apply_a_file_once(spark, scratch, delivery, monkeypatch):
+    """Another run applies the same file after this one has staged it."""
+    rows, move = delivery(("a.dat", 1, "1::1::4::10"), ("b.dat", 1, "2::1::4::10")), ingest.move_once
+
+    def overtaken(*args):
+        monkeypatch.setattr(ingest, "move_once", move)
+        assert ingest.apply_new_files(spark, rows, scratch) == 2
+        return move(*args)
+
+    monkeypatch.setattr(ingest, "move_once", overtaken)
+    assert ingest.apply_new_files(spark, rows, scratch) == 0
+    assert ingest.applied_lines(spark, scratch).count() == 2
+    assert [f for f in os.listdir(scratch) if f.startswith("staged")] == []

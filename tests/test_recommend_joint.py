@@ -6,6 +6,7 @@ import pytest
 from ratingworks.operators import model as bias
 from ratingworks.operators.joint import joint_fit
 from ratingworks.operators.recommend import recommend
+from ratingworks.sources.catalogue import parse_movie_lines
 from tests import fixture
 
 # A wider made-up training set: 6 users over the 4 fixture movies and one more.
@@ -22,9 +23,9 @@ def train(spark):
     return fixture.enriched(spark, ROWS).cache()
 
 
-def test_recommendations_equal_brute_force(train):
+def test_recommendations_equal_brute_force(spark, train):
     model = bias.fit(train, 1.0)
-    got = sorted((r["userId"], r["rank"], r["movieId"]) for r in recommend(train, model, n=2).collect())
+    got = sorted((r["userId"], r["rank"], r["movieId"]) for r in recommend(train, model, parse_movie_lines(fixture.movie_lines(spark)), n=2).collect())
     b = {k: {r[0]: r[1] for r in model.tables[k].collect()} for k in ("b_m", "b_u", "b_g", "b_y")}
     rows = train.collect()
     keys = {r["movieId"]: (r["genres"], r["year"]) for r in rows}

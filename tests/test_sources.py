@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ratingworks.sources import catalogue, deliveries, landed
 
 
@@ -60,7 +62,7 @@ def test_landed_ratings_keep_current_and_quarantine_the_rest(spark):
     df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint, received_at timestamp")
     clean = {(r["userId"], r["movieId"]): r["rating"] for r in landed.clean_ratings(df).collect()}
     assert clean == {(1, 1): 5.0, (2, 9): 0.5}
-    reasons = sorted(r["reason"] for r in landed.rating_rejects(df).collect())
+    reasons = sorted(r["reason"] for r in landed.rejected_ratings(landed.assess_ratings(df)).collect())
     assert reasons == sorted(["superseded"] * 3 + ["bad_rating", "bad_rating", "null_movie", "null_timestamp"])
     assert len(reasons) + len(clean) == len(rows)
 
@@ -95,3 +97,19 @@ def test_delivery_line_rules(spark):
     assert {(g["userId"], g["movieId"], g["rating"], g["timestamp"]) for g in good} == {
         (1, 2, 4.0, 1700000000), (1, 2, 3.5, 1700000000), (1, 2, 5.0, 1700000000)
     }
+
+
+def test_numbers_end_where_the_line_ends(spark):
+    """One trailing carriage return is removed; a second one, or a line feed, is part of the last field."""
+    texts = ["1::2::4::1700000000\r", "1::2::4::1700000000\r\r", "1::2::4::1700000000\n", "1::2::4\n::1700000000"]
+    lines = spark.createDataFrame([("a", i, t) for i, t in enumerate(texts)], "file_name string, line_no bigint, line string")
+    reasons = {r["line_no"]: r["reason"] for r in deliveries.assess_rating_lines(lines).collect()}
+    assert reasons == {0: None, 1: "bad_number", 2: "bad_number", 3: "bad_rating"}
+
+
+def test_copies_of_a_record_are_accounted_for(spark):
+    rows = [(1, 1, 4.0, 10, 1)] * 5 + [(1, 1, 3.0, 9, 1)] * 2 + [(1, None, 3.0, 9, 1)] * 3 + [(2, 1, 7.0, 9, 1)]
+    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint, at bigint")
+    assessed = landed.assess_ratings(df.withColumn("received_at", F.timestamp_seconds("at")))
+    assert [r["rating"] for r in landed.current_ratings(assessed).collect()] == [4.0]
+    assert sorted(r["reason"] for r in landed.rejected_ratings(assessed).collect()) == ["bad_rating"] + ["null_movie"] * 3 + ["superseded"] * 6

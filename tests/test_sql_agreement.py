@@ -57,6 +57,9 @@ CASES = {
     "validation_rmse_by_year": sql.VALIDATION_RMSE_BY_YEAR_SQL,
     "results_table": sql.RESULTS_TABLE_SQL,
     "learned_rating_predictions": sql.LEARNED_RATING_PREDICTIONS_SQL,
+    "rating_in_context": sql.RATING_IN_CONTEXT_SQL,
+    "rating_sessions": sql.RATING_SESSIONS_SQL,
+    "similar_movies": sql.SIMILAR_MOVIES_SQL,
     "movie_leaderboard": sql.MOVIE_LEADERBOARD_SQL,
     "recommend_top10": sql.RECOMMEND_TOP10_SQL,
     "merge_rating_lines": sql.MERGE_RATING_LINES_SQL,

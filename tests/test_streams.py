@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from ratingworks.sources.schemas import RATINGS
 from ratingworks.streaming import landed
+from ratingworks.streaming.trending import latest_scores, stream_trending_movies
+from ratingworks.streaming.versions import stream_rating_versions
 
 DAY = 86_400
 
@@ -57,3 +59,40 @@ def test_a_replaced_rating_leaves_the_figures_of_its_movie(spark, scratch):
     land(spark, f"{scratch}/in", [(1, 1, 1.0, 200, 300), (1, 1, 1.0, 200, 300)])
     stats = landed.stream_movie_stats(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state")
     assert [tuple(r) for r in stats.collect()] == [(1, 2, 1.5)]
+
+
+def test_scores_halve_each_week_and_idle_movies_are_forgotten(spark, scratch):
+    source, table, state = f"{scratch}/in", f"{scratch}/out", f"{scratch}/state"
+
+    def crash(batch):
+        raise RuntimeError("stopped")
+
+    land(spark, source, [(1, 1, 4.0, 1, 0), (1, 1, 4.0, 1, DAY), (2, 1, 3.0, 1, 7 * DAY), (3, 2, 3.0, 1, 7 * DAY), (4, 3, 9.0, 1, 7 * DAY)])
+    with pytest.raises(StreamingQueryException):
+        stream_trending_movies(spark, source, table, state, after_batch=crash)
+    assert {r.movieId: r.score for r in stream_trending_movies(spark, source, table, state).collect()} == {1: 1.5, 2: 1.0}
+    land(spark, source, [(1, 1, 4.0, 1, 21 * DAY), (5, 1, 1.0, 1, 14 * DAY)])  # a record that was counted, and a new one
+    assert {r.movieId: r.score for r in stream_trending_movies(spark, source, table, state).collect()} == {1: 0.875, 2: 0.25}
+    land(spark, source, [(9, 9, 9.0, 1, 100 * DAY)])
+    assert stream_trending_movies(spark, source, table, state).count() == 0
+    assert latest_scores(spark, table)[0].filter("movieId IS NOT NULL").count() == 0
+
+
+def test_every_year_of_arrival_has_a_whole_version(spark, scratch):
+    source, table, state = f"{scratch}/in", f"{scratch}/out", f"{scratch}/state"
+    first, second, third, fourth = (datetime(y, 1, 1, tzinfo=timezone.utc).timestamp() for y in (2020, 2021, 2022, 2023))
+
+    def crash(batch):
+        raise RuntimeError("stopped")
+
+    land(spark, source, [(1, 1, 4.0, 100, first), (2, 1, 3.0, 100, first), (1, 1, 2.0, 200, second)])
+    with pytest.raises(StreamingQueryException):
+        stream_rating_versions(spark, source, table, state, after_batch=crash)
+    versions = stream_rating_versions(spark, source, table, state)
+    assert [tuple(r) for r in versions.summary().orderBy("version").collect()] == [(2020, 2, 2, 0, 3.5), (2021, 2, 0, 1, 2.5)]
+    old = versions.read(2021)
+    land(spark, source, [(3, 1, 5.0, 50, second + DAY), (4, 1, 7.0, 50, third), (2, 1, 3.0, 300, fourth), (3, 1, 1.0, 40, fourth)])
+    versions = stream_rating_versions(spark, source, table, state)
+    summary = [tuple(r)[:4] for r in versions.summary().orderBy("version").collect()]
+    assert summary == [(2020, 2, 2, 0), (2021, 3, 1, 1), (2022, 3, 0, 0), (2023, 3, 0, 0)]
+    assert old.count() == 2 and versions.read(2020).count() == 2 and versions.read(2023).filter("userId = 2").first().timestamp == 300
