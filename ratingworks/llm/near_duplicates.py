@@ -33,7 +33,7 @@ from ratingworks.plans.store import TableStore
 TOP = np.uint64(np.iinfo(np.uint64).max)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 HUB_ROUNDS = 2  # before texts are compared in blocks
-BLOCK_TEXTS, BLOCK_BYTES = 256, 4 << 20  # compared at once with another block; a longer text is a block by itself
+BLOCK_TEXTS, BLOCK_BYTES = 1024, 16 << 20  # about as much as is compared at once with another block
 
 
 def labelled_shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,19 +123,6 @@ def _verify(width: int, threshold: float):
     return run
 
 
-def _cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Name the block of each row of a sorted stream by the first text in it."""
-    sketch, block, texts, size = None, None, 0, 0
-    for batch in batches:
-        names = []
-        for band, key, content, n_bytes in zip(*(batch.column(c).to_pylist() for c in ("band", "key", "content", "n_bytes"))):
-            if (band, key) != sketch or texts == BLOCK_TEXTS or size + n_bytes > BLOCK_BYTES:
-                sketch, block, texts, size = (band, key), content, 0, 0
-            texts, size = texts + 1, size + n_bytes
-            names.append(block)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string())], [*batch.schema.names, "block"])
-
-
 def compare_blocks(rows: pa.Table, width: int, threshold: float) -> list[tuple[int, int]]:
     """Links between the rows of block ``a`` and those of block ``b`` (which may be the same) that join all similar ones.
 
@@ -212,11 +199,11 @@ def compare_all(divided: DataFrame, texts: DataFrame, width: int, threshold: flo
     """
     sized = divided.join(texts.select("content", F.octet_length("text").alias("n_bytes")), "content")
     held = sized.groupBy("content", "n_bytes", "root").agg(F.sum("n").alias("weight"), F.max(F.struct("n", "band", "key")).alias("home"))
-    held = held.select("home.band", "home.key", "content", "n_bytes", "root", "weight")
-    parts, order = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["band", "key", "root", "content"]
-    schema = "band int, key bigint, content string, n_bytes int, root string, weight bigint, block string"
-    blocks = held.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(_cut_blocks, schema)
-    blocks = store.save(blocks, "blocks").select("content", "root", "weight", "block")
+    full = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES)
+    parts = held.groupBy("home").agg(F.ceil(full).alias("parts"))
+    number = F.pmod(F.xxhash64("content"), F.col("parts"))
+    blocks = held.join(parts, "home").select("content", "root", "weight", F.concat_ws(":", "home.band", "home.key", number).alias("block"))
+    blocks = store.save(blocks, "blocks")
     pairs = store.save(block_pairs(blocks, divided), "block_pairs").withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
     rows = pairs.join(blocks, "block").join(texts, "content").select("a", "b", "block", "content", "root", "weight", "text")
     return store.save(rows.groupBy("a", "b").applyInArrow(_compare(width, threshold), "u string, v string"), "links")
