@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingworks.operators import approx, backtest, explore, history, joint, merge, recommend, similar, tuning
+from ratingworks.operators import approx, backtest, explore, history, joint, merge, recommend, similar, trends, tuning
 from ratingworks.operators import model as bias
 from ratingworks.plans import ingest
 from ratingworks.plans.store import TableStore, shared_root
@@ -387,6 +387,17 @@ def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rating_sessions(ratings.filter(landed.is_valid_record()))
 
 
+def movie_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effect of every movie as a smooth curve over the months in which it is rated."""
+    study = open_study(spark, data_dir)
+    return study.store.save(trends.movie_drift(study.training, study.mu, study.lam), "movie_drift")
+
+
+def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a movie is rated unusually often, as after a re-release or in a campaign."""
+    return trends.rating_bursts(open_study(spark, data_dir).clean)
+
+
 # Deliveries
 
 
