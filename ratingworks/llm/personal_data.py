@@ -104,7 +104,7 @@ class Writer:
             n, n, f"19{a}", f"20{a}-{b}-{a}", f"{a}/{b}/{d}", f"{a}.{b}.20{a}", f"{a}:{b}", f"{a}:{b}:{a}", f"${c},{c}.{a}", f"{c},{c},{c}", f"{a}.{b}", f"0.{d}",
             f"{a[0]}.{b[0]}.{c[0]}", f"{a[0]}.{b}", f"{a}%", f"19{a}-19{b}", f"978-{a[0]}-{a}-{d}{b}-{b[0]}", split, split, number, f"{a} {b} {c}", f"{c} {c}", f"@{self.word()}",
             f"{self.word()}{a}", f"{self.word(1, 3)}-{c}", f"{a} @ {b}", f"{a[0]} dot {b[0]}", "the dot", f"{d} {d}", f"#{n}", f"{a}x{b}", f"{c}-{d}", f"({a})", f"{d}.{d}, {a}.{d}",
-        ])
+        ])
 
     def sentence(self) -> tuple[str, list[tuple[int, int, int]]]:
         makers, cues = (self.email, self.ip, self.card, self.phone, self.secret), ("mail", "ip", "card", "phone", "key")
