@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratingworks.plans.store import TableStore
 
-STRETCH = 1000  # turns that one window or one rendered row holds
+STRETCH = 1000  # turns that one window holds
 
 
 def number_turns(turns: DataFrame) -> DataFrame:
@@ -49,21 +49,22 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(begun, ["position", "prefix"], "left_anti").select("conv_id")
 
 
-def render_conversations(turns: DataFrame, store: TableStore | None = None) -> DataFrame:
+def render_conversations(turns: DataFrame, part_turns: int | None = None, store: TableStore | None = None) -> DataFrame:
     """``conv_id, part, n_turns, text`` of every maximal conversation in ``turns`` (``conv_id, turn, role, text``).
 
-    A turn reads ``<|role|>``, its text and ``<|end|>``, each on a line.  Conversations of over 1,000
-    turns continue in further parts.
+    A turn reads ``<|role|>``, its text and ``<|end|>``, each on a line.  A conversation is one row,
+    however long; with ``part_turns``, longer ones continue in further parts, counted from 0.
 
     Turns are ordered by ``turn``, then ``role`` and ``text``; those without a number come first.  Repeated
     rows count once.  A missing role is ``unknown`` and a missing text is empty; rows without
-    a conversation id belong nowhere and are left out.
+    a conversation id belong nowhere and are left out.  An empty table gives no rows.
     """
     store = store or TableStore(turns.sparkSession)
     numbered = store.save(number_turns(turns), "numbered_turns")
     kept = numbered.join(maximal_conversations(numbered), "conv_id", "left_semi")
     line = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n<|end|>\n"))
-    parts = kept.groupBy("conv_id", F.floor(F.col("position") / STRETCH).alias("part"))
+    part = F.floor(F.col("position") / part_turns) if part_turns else F.lit(0).cast("bigint")
+    parts = kept.groupBy("conv_id", part.alias("part"))
     lines = F.array_sort(F.collect_list(F.struct("position", line.alias("line"))))
     rendered = parts.agg(F.count("*").alias("n_turns"), lines.alias("lines"))
     return rendered.select("conv_id", "part", "n_turns", F.array_join(F.col("lines.line"), "").alias("text"))

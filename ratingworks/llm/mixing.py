@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.llm.samples import text_position
+from ratingworks.llm.samples import free_name, text_position
 from ratingworks.plans.store import TableStore
 
 STEP_RATE = 32.0  # a higher rate is drawn as the sum of equal parts, so that tables stay short
@@ -62,17 +62,17 @@ def mix_sources(
     its source; a source without any text is left out.
     """
     rates = repetition_rates(docs, weights, epochs, store).filter("rate > 0")
-    steps = F.ceil(F.col("rate") / STEP_RATE).cast("int")
-    tables = rates.select(F.col("source").alias("mix_source"), steps.alias("mix_steps"), poisson_table(F.col("rate") / steps).alias("mix_table"))
-    keyed = docs.withColumn("mix_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    joined = keyed.join(tables, F.col("source").eqNullSafe(F.col("mix_source")))
+    source, steps, table, key, copies, place = (free_name(docs, f"mix_{name}") for name in ("source", "steps", "table", "key", "copies", "place"))
+    parts = F.ceil(F.col("rate") / STEP_RATE).cast("int")
+    tables = rates.select(F.col("source").alias(source), parts.alias(steps), poisson_table(F.col("rate") / parts).alias(table))
+    keyed = docs.withColumn(key, F.xxhash64(F.lit(seed), "doc_id", "text"))
+    joined = keyed.join(tables, F.col("source").eqNullSafe(F.col(source)))
 
     def draw(total: Column, step: Column) -> Column:
-        place = F.shiftrightunsigned(F.xxhash64("mix_key", step), 11) / F.lit(float(1 << 53))
-        return total + F.size(F.filter("mix_table", lambda chance: chance <= place))
-
-    copies = F.aggregate(F.sequence(F.lit(1), F.col("mix_steps")), F.lit(0), draw)
-    drawn = joined.withColumn("mix_copies", copies).filter("mix_copies > 0")
-    copied = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
-    placed = copied.withColumn("mix_place", text_position("mix_key", "copy"))
-    return placed.repartition("mix_place").sortWithinPartitions("mix_place").select(*[c for c in docs.columns if c != "copy"], "copy")
+        drawn = F.shiftrightunsigned(F.xxhash64(key, step), 11) / F.lit(float(1 << 53))
+        return total + F.size(F.filter(table, lambda chance: chance <= drawn))
+
+    drawn = joined.withColumn(copies, F.aggregate(F.sequence(F.lit(1), F.col(steps)), F.lit(0), draw)).filter(F.col(copies) > 0)
+    copied = drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    placed = copied.withColumn(place, text_position(key, "copy"))
+    return placed.repartition(place).sortWithinPartitions(place).select(*[c for c in docs.columns if c != "copy"], "copy")

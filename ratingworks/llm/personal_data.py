@@ -110,7 +110,7 @@ class Writer:
         makers, cues = (self.email, self.ip, self.card, self.phone, self.secret), ("mail", "ip", "card", "phone", "key")
         text, spans = "", []
         for _ in range(self.rng.choice([1, 2, 2, 3])):
-            text += " ".join(self.rng.choice([self.word(), self.word(), "at", "the", "of", "from"]) for _ in range(self.rng.randint(1, 6))) + " "
+            text += " ".join(self.rng.choice([self.word(), self.word(), "at", "the", "of", "from"]) for _ in range(self.rng.choice([0, 1, 2, 3, 4, 5, 6]))) + " "
             kind = self.rng.choice([None, None, *range(len(KINDS))])
             if self.rng.random() < 0.3:
                 cue = self.rng.choice(["page", "order", "version", "id", "no"]) if kind is None else cues[kind]

@@ -8,7 +8,7 @@ the candidates, which decides on boundaries and kinds together.  Training maximi
 likelihood of labelled texts, summed over all labellings.
 
 A candidate has at most 80 characters, holds a digit, an ``@``, a written-out "dot" or a bracketed "at", and has
-no line break or wider gap inside, so only the surroundings of such signs are looked at.
+no line break, wider gap or end of a sentence inside, so only the surroundings of such signs are looked at.
 """
 
 from __future__ import annotations
@@ -93,6 +93,8 @@ def candidates(t: Tokens) -> tuple[np.ndarray, np.ndarray]:
     n = len(t.start)
     gap = np.ones(n, np.int64)
     gap[1:] = np.where(t.window[1:] == t.window[:-1], t.start[1:] - t.end[:-1], 99)
+    stops = np.isin(t.sign[:-1], [SIGNS.index("."), SIGNS.index(",")]) & (gap[:-1] == 0) & (gap[1:] > 0)
+    gap[1:][stops] = 99
     breaks = _sums(gap > 1)
     bracket = np.append(False, np.isin(t.sign, [SIGNS.index("("), SIGNS.index("[")])[:-1])[:n]
     telling = _sums((t.digits > 0) | (t.sign == SIGNS.index("@")) | (t.word >> len(CUES) + 1 & 1) | (t.word >> len(CUES) & bracket))

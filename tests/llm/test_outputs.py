@@ -95,7 +95,21 @@ def test_only_the_longest_snapshots_are_rendered(spark):
     rows = [(c, t, *talk[t]) for c, n in ((1, 2), (2, 4), (3, 4), (4, 1)) for t in range(n)]
     rows += [(5, 0, "user", "hi"), (5, 1, "assistant", "other"), (5, 1, "assistant", "other"), (None, 0, "user", "lost"), (6, None, "user", "x")]
     rows += [(7, t, "user", str(t)) for t in range(2500)] + [(8, t, "user", str(t)) for t in range(2400)]
-    got = {(r.conv_id, r.part): r for r in render_conversations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()}
+    got = {(r.conv_id, r.part): r for r in render_conversations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"), part_turns=1000).collect()}
     assert set(got) == {(2, 0), (5, 0), (6, 0), (7, 0), (7, 1), (7, 2)}
     assert got[2, 0].text == "<|user|>\nhi\n<|end|>\n<|assistant|>\nhello\n<|end|>\n<|user|>\nbye\n<|end|>\n<|unknown|>\n\n<|end|>\n"
     assert (got[5, 0].n_turns, got[7, 2].n_turns) == (2, 500) and got[7, 1].text.startswith("<|user|>\n1000\n")
+
+
+def test_mixing_keeps_columns_with_any_name(spark):
+    docs = documents(spark, [(i, prose("en", 20, i)) for i in range(20)])
+    odd = docs.withColumnRenamed("part", "mix_source").withColumnRenamed("score", "mix_key").withColumnRenamed("keys", "Mix_Table")
+    mixed = mix_sources(odd)
+    assert mixed.columns == [*odd.columns, "copy"] and {(r.mix_source, r.mix_key) for r in mixed.collect()} == {("p", "x")}
+
+
+def test_long_conversations_stay_whole(spark):
+    turns = spark.createDataFrame([(1, i, "user", f"t{i}") for i in range(1500)], "conv_id bigint, turn int, role string, text string")
+    assert [(r.part, r.n_turns) for r in render_conversations(turns).collect()] == [(0, 1500)]
+    assert sorted((r.part, r.n_turns) for r in render_conversations(turns, part_turns=600).collect()) == [(0, 600), (1, 600), (2, 300)]
+    assert render_conversations(turns.limit(0)).count() == 0
