@@ -32,17 +32,17 @@ def _candidates(clean: DataFrame, lines: DataFrame) -> DataFrame:
     return base.unionByName(new)
 
 
-def merge_deliveries(clean: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per pair of either input: the winning candidate and whether it was delivered."""
+def winning_candidates(clean: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per pair of either input, with the winning candidate ``w`` and where it was delivered."""
     best = F.max(
         F.struct("timestamp", "from_delivery", "file_name", "line_no", "rating")
     ).alias("w")
-    return (
-        _candidates(clean, lines)
-        .groupBy("userId", "movieId")
-        .agg(best)
-        .select("userId", "movieId", "w.rating", "w.timestamp", "w.from_delivery")
-    )
+    return _candidates(clean, lines).groupBy("userId", "movieId").agg(best)
+
+
+def merge_deliveries(clean: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per pair of either input: the winning candidate and whether it was delivered."""
+    return winning_candidates(clean, lines).select("userId", "movieId", "w.rating", "w.timestamp", "w.from_delivery")
 
 
 def refreshed_user_effects(merged: DataFrame, movie_effects: DataFrame, mu: float, lam: float) -> DataFrame:

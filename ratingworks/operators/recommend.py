@@ -46,6 +46,23 @@ def leaderboard(effects: DataFrame, mu: float, movies: DataFrame, n: int = 20) -
     )
 
 
+def first_unrated(users: DataFrame, rated: DataFrame, total: int, n: int) -> DataFrame:
+    """``userId, rank, g``: for each of the ``users``, the first ``n`` of the global ranks 1 to ``total`` that aren't
+    among the user's own ranks in ``rated`` (``userId, g``)."""
+    per_user = Window.partitionBy("userId").orderBy("g")
+    gaps = (
+        rated.withColumn("_gap", F.col("g") - F.row_number().over(per_user))
+        .filter(F.col("_gap") < n)
+        .groupBy("userId")
+        .agg(*[F.sum(F.when(F.col("_gap") == j, 1).otherwise(0)).alias(f"_c{j}") for j in range(n)])
+    )
+    counts = users.join(gaps, "userId", "left").na.fill(0)
+    # t-th unrated global rank = t + number of rated ranks with gap below t.
+    slots = [F.lit(t) + sum((F.col(f"_c{j}") for j in range(t)), F.lit(0)) for t in range(1, n + 1)]
+    wanted = counts.select("userId", F.posexplode(F.array(*slots)).alias("_i", "g")).filter(F.col("g") <= total)
+    return wanted.select("userId", (F.col("_i") + 1).cast("int").alias("rank"), "g")
+
+
 def recommend(fit_set: DataFrame, model: BiasModel, movies: DataFrame, n: int = 10, save: Saver = keep) -> DataFrame:
     """Per user of ``fit_set``, the ``n`` unrated movies with the highest prediction.
 
@@ -61,24 +78,36 @@ def recommend(fit_set: DataFrame, model: BiasModel, movies: DataFrame, n: int =
     total = ranks.count()
 
     rated = fit_set.select("userId", "movieId").join(ranks.select("movieId", "g"), "movieId")
-    per_user = Window.partitionBy("userId").orderBy("g")
-    gaps = (
-        rated.withColumn("_gap", F.col("g") - F.row_number().over(per_user))
-        .filter(F.col("_gap") < n)
-        .groupBy("userId")
-        .agg(*[F.sum(F.when(F.col("_gap") == j, 1).otherwise(0)).alias(f"_c{j}") for j in range(n)])
-    )
-    users = fit_set.select("userId").distinct()
-    counts = users.join(gaps, "userId", "left").na.fill(0)
-    # t-th unrated global rank = t + number of rated ranks with gap below t.
-    slots = [F.lit(t) + sum((F.col(f"_c{j}") for j in range(t)), F.lit(0)) for t in range(1, n + 1)]
-    wanted = counts.select(
-        "userId", F.posexplode(F.array(*slots)).alias("_i", "g")
-    ).filter(F.col("g") <= total)
+    wanted = first_unrated(fit_set.select("userId").distinct(), rated, total, n)
     user_effect = model.tables["b_u"]
     picked = wanted.join(ranks.select("g", "movieId", "b_m", "b_g", "b_y"), "g")
     scored = lookup(picked, user_effect, "userId")
     pred = F.lit(model.mu) + F.col("b_m") + F.col("b_u") + F.col("b_g") + F.col("b_y")
-    return scored.select(
-        "userId", (F.col("_i") + 1).cast("int").alias("rank"), "movieId", pred.alias("pred")
-    ).filter(F.col("pred").isNotNull())
+    return scored.select("userId", "rank", "movieId", pred.alias("pred")).filter(F.col("pred").isNotNull())
+
+
+def most_rated(fit_set: DataFrame, users: DataFrame, n: int = 10, save: Saver = keep) -> DataFrame:
+    """Per user of ``users``, the ``n`` movies with the most ratings that the user hasn't rated, as ``userId, rank, movieId``."""
+    counts = fit_set.groupBy("movieId").count()
+    ranks = save(counts.select("movieId", F.row_number().over(Window.orderBy(F.desc("count"), "movieId")).alias("g")), "popular_ranks")
+    rated = fit_set.select("userId", "movieId").join(users, "userId", "left_semi").join(ranks, "movieId")
+    return first_unrated(users, rated, ranks.count(), n).join(ranks, "g").select("userId", "rank", "movieId")
+
+
+def list_quality(lists: DataFrame, held_out: DataFrame) -> DataFrame:
+    """One row that judges the ``lists`` (``userId, rank, movieId``) of all users with ``held_out`` ratings.
+
+    A hit is a held-out rating of a movie in its user's list.  Means and shares of nothing are null.
+    """
+    users = held_out.select("userId").distinct()
+    found = held_out.select("userId", "movieId", "rating").join(lists.select("userId", "movieId", "rank"), ["userId", "movieId"], "left")
+    hits, rows = F.count("rank"), F.nullif(F.count("*"), F.lit(0))
+    judged = found.agg(
+        F.count_distinct("userId").alias("users"),
+        hits.alias("hits"),
+        (hits / rows).alias("recall"),
+        (F.coalesce(F.sum(1 / F.col("rank")), F.lit(0.0)) / rows).alias("mean_reciprocal_rank"),
+        F.avg(F.when(F.col("rank").isNotNull(), F.col("rating"))).alias("mean_hit_rating"),
+    )
+    shown = lists.join(users, "userId", "left_semi").agg(F.count_distinct("movieId").alias("movies"))
+    return judged.crossJoin(shown)  # one row each

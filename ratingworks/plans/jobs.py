@@ -12,10 +12,25 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratingworks.operators import approx, backtest, explore, history, joint, merge, recommend, similar, trends, tuning
+from ratingworks.operators import (
+    approx,
+    backtest,
+    explore,
+    factors,
+    history,
+    intervals,
+    joint,
+    merge,
+    reception,
+    recommend,
+    sequences,
+    similar,
+    trends,
+    tuning,
+)
 from ratingworks.operators import model as bias
 from ratingworks.plans import ingest
 from ratingworks.plans.store import TableStore, shared_root
@@ -348,6 +363,42 @@ def recommend_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.store.save(recs, "recommendations")
 
 
+def recommendation_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often held-out ratings are in the users' top-ten lists, beside lists of the most rated movies."""
+    study = open_study(spark, data_dir)
+    held_out = study.split_ratings.filter("is_holdout").select("userId", "movieId", "rating")
+    popular = recommend.most_rated(study.training, held_out.select("userId").distinct(), 10, save=study.store)
+    lists = {"model": recommend_top10(spark, data_dir), "popular": study.store.save(popular, "popular_lists")}
+    judged = [recommend.list_quality(rows, held_out).select(F.lit(name).alias("list"), "*") for name, rows in lists.items()]
+    return judged[0].unionByName(judged[1])
+
+
+def loss_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The losses of the results table and the gain of each step, with the ranges that hold 95% of them when users are redrawn."""
+    study = open_study(spark, data_dir)
+    errors = {i: f"e{i}" for i in range(1, 6)}
+    tuned = intervals.redrawn_losses(study.tuning_errors, list(errors.values()))
+    tuned = tuned.select("*", *[(F.col(errors[i - 1]) - F.col(errors[i])).alias(f"g{i}") for i in range(2, 6)])
+    tuned = study.store.save(tuned, "redrawn_tuning_losses")
+    final = intervals.redrawn_losses(study.predictions.select("userId", (F.col("rating") - F.col("pred")).alias("e6")), ["e6"])
+    found = intervals.limits(tuned, tuned.columns[1:]).unionByName(intervals.limits(final, ["e6"]))
+    found = found.select(F.substring("name", 2, 1).cast("int").alias("step"), F.substring("name", 1, 1).alias("of"), "low", "high")
+    of_loss = found.filter("of = 'e'").select("step", "low", "high")
+    of_gain = found.filter("of = 'g'").select("step", F.col("low").alias("gain_low"), F.col("high").alias("gain_high"))
+    steps = study.results.select("step", F.col("RMSE").alias("rmse"))
+    gain = F.when(F.col("step") < 6, F.lag("rmse").over(Window.orderBy("step")) - F.col("rmse"))  # six rows
+    table = steps.withColumn("gain", gain).join(of_loss, "step", "left").join(of_gain, "step", "left")
+    return study.store.save(table.select("step", "rmse", "low", "high", "gain", "gain_low", "gain_high"), "loss_intervals")
+
+
+def latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taste vectors of all training users and movies, fitted on what the final model leaves unexplained."""
+    study = open_study(spark, data_dir)
+    scored = study.final_model.transform(study.fit_set)
+    rest = study.store.save(scored.select("userId", "movieId", (F.col("rating") - F.col("pred")).alias("rest")), "unexplained")
+    return study.store.save(factors.latent_factors(rest), "latent_factors", partition_by=["kind"]).select("kind", "id", "vector")
+
+
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies most alike each movie in how the same training users rated both."""
     study = open_study(spark, data_dir)
@@ -387,6 +438,12 @@ def rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.rating_sessions(ratings.filter(landed.is_valid_record()))
 
 
+def rating_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in which at least 1% of all users have rated the same movies."""
+    study = open_study(spark, data_dir)
+    return study.store.save(sequences.rating_sequences(study.clean), "rating_sequences")
+
+
 def movie_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of every movie as a smooth curve over the months in which it is rated."""
     study = open_study(spark, data_dir)
@@ -420,6 +477,14 @@ def score_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("file_name", "line_no", "userId", "movieId", "rating", "pred")
 
 
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file holds, what is broken or new in it, and how well the final model predicts it."""
+    study = open_study(spark, data_dir)
+    lines = deliveries.read_rating_lines(spark, table_path(data_dir, "rating_lines"))
+    good = study.store.save(deliveries.parse_rating_lines(lines), "good_lines")
+    return reception.delivery_report(lines, good, score_rating_lines(spark, data_dir), study.clean, study.movies)
+
+
 def update_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """New effects of the users with delivered ratings, beside their old ones.
 

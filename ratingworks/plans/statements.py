@@ -544,3 +544,33 @@ SELECT movieId, CAST(rank AS INTEGER) AS rank, similar_movieId, similarity, shar
   ) WHERE similarity > 0
 ) WHERE rank <= 10
 """)
+
+DELIVERY_REPORT_SQL = study_sql(
+    """
+SELECT l.file_name, l.lines, coalesce(g.good, 0) AS good, coalesce(g.repeats, 0) AS repeats, coalesce(g.applied, 0) AS applied,
+       coalesce(g.new_users, 0) AS new_users, coalesce(g.unknown_movies, 0) AS unknown_movies, g.rmse
+FROM (SELECT file_name, count(*) AS lines FROM rating_lines GROUP BY file_name) l
+LEFT JOIN (
+  SELECT file_name, count(*) AS good, count(*) FILTER (WHERE copy > 1) AS repeats,
+         count(*) FILTER (WHERE latest = 1 AND timestamp >= coalesce(known, timestamp)) AS applied,
+         count(DISTINCT userId) FILTER (WHERE userId NOT IN (SELECT userId FROM clean)) AS new_users,
+         count(DISTINCT movieId) FILTER (WHERE movieId NOT IN (SELECT movieId FROM movies)) AS unknown_movies,
+         sqrt(avg(power(rating - pred, 2))) AS rmse
+  FROM judged GROUP BY file_name
+) g ON g.file_name = l.file_name
+""",
+    with_deliveries=True,
+    extra="""
+judged AS (
+  SELECT l.*, c.timestamp AS known, mu + m.b_m + u.b_u + g.b_g + y.b_y AS pred,
+         row_number() OVER (PARTITION BY l.userId, l.movieId, l.rating, l.timestamp ORDER BY l.file_name, l.line_no) AS copy,
+         row_number() OVER (PARTITION BY l.userId, l.movieId ORDER BY l.timestamp DESC, l.file_name DESC, l.line_no DESC) AS latest
+  FROM good_lines l CROSS JOIN mu
+  LEFT JOIN clean c ON c.userId = l.userId AND c.movieId = l.movieId
+  LEFT JOIN movies mv ON mv.movieId = l.movieId
+  LEFT JOIN fe_m m ON m.movieId = l.movieId
+  LEFT JOIN fe_u u ON u.userId = l.userId
+  LEFT JOIN fe_g g ON g.genres IS NOT DISTINCT FROM mv.genres
+  LEFT JOIN fe_y y ON y.year IS NOT DISTINCT FROM mv.year
+)""",
+)

@@ -164,6 +164,22 @@ class RatingStudy:
         test = self.tuning_test.withColumn("pred", F.lit(mu).cast("double"))
         return test.agg(F.lit(mu).cast("double").alias("mu"), bias.rmse(test).alias("rmse"))
 
+    @cached_property
+    def tuning_errors(self) -> DataFrame:
+        """The errors ``e1`` to ``e5`` of models 1 to 5 on each test row, each model at the penalty with its own lowest loss."""
+        scored = self.tuning_test.withColumn("e1", F.col("rating") - F.lit(self.mu))
+        for number in range(2, 6):
+            best = tuning.best_lambda(tuning.model_curve(self.sweep, number)).first()
+            error = F.lit(None).cast("double")
+            if best is not None:
+                effects = bias.EFFECTS[: number - 1]
+                save = self.store.child(f"model_{number}")
+                model = bias.fit(self.tuning_train, best["lambda"], mu=self.mu, effects=effects, save=save)
+                scored = model.transform(scored).drop(*[name for _, name in effects])
+                error = F.col("rating") - F.col("pred")
+            scored = scored.withColumn(f"e{number}", error).drop("pred")
+        return self.store.save(scored.select("userId", *[f"e{i}" for i in range(1, 6)]), "tuning_errors")
+
     # 5: sweep
     @cached_property
     def sweep(self) -> DataFrame:

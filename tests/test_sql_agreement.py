@@ -63,6 +63,7 @@ CASES = {
     "movie_leaderboard": sql.MOVIE_LEADERBOARD_SQL,
     "recommend_top10": sql.RECOMMEND_TOP10_SQL,
     "merge_rating_lines": sql.MERGE_RATING_LINES_SQL,
+    "delivery_report": sql.DELIVERY_REPORT_SQL,
     "score_rating_lines": sql.SCORE_RATING_LINES_SQL,
     "refresh_results_after_delivery": sql.REFRESH_RESULTS_AFTER_DELIVERY_SQL,
 }
