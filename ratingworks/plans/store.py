@@ -33,9 +33,8 @@ def shared_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="ratingworks-")
-    spark.conf.set(CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext._jsc.sc().getCheckpointDir().get()
 
 
 class TableStore:
