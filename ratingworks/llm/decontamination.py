@@ -8,6 +8,9 @@ smallest of its block with a chance of 0.4 or more for each of the hash function
 (0.2 for items of a few shingles).  Each pair found this way is verified by the exact
 share of the item's shingles in the document.
 
+Items with too few words for a shingle, as in scripts that don't separate words, are
+searched in the same way by their characters.
+
 Items are held by every task, so they are searched in blocks of a bounded size, one
 pass over the documents each.
 """
@@ -16,7 +19,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,12 +28,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingworks.llm.words import SEPARATORS, Words, mix, slices, split_words
+from ratingworks.llm.words import SEPARATORS, Words, find_words, mix, slices, split_words, text_bytes
 
 APART = (*SEPARATORS, *string.punctuation.encode())
 SMALLEST = 8  # shingles in the lowest size class
 HASHES = 32
 SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
+CHARACTERS = 10  # in a shingle of an item with few words
 ITEM_CHARS = 4_000_000  # text of benchmark items held at once
 
 
@@ -39,6 +43,12 @@ def folded_words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(pc.fill_null(texts, "")), APART)
 
 
+def folded_characters(texts: pa.Array) -> Words:
+    """Each character as a word of its own, without case, spaces and ASCII punctuation."""
+    data, bounds = text_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
+    return find_words(data, bounds, ~np.isin(data, APART), (data & 0xC0) != 0x80)
+
+
 def minima(shingles: np.ndarray, starts: np.ndarray, seed: int) -> np.ndarray:
     return np.minimum.reduceat((shingles ^ SEEDS[seed]) * (SEEDS[HASHES + seed] | np.uint64(1)), starts)
 
@@ -50,12 +60,12 @@ def block_starts(first: np.ndarray, size: np.ndarray, step: int) -> tuple[np.nda
     return np.repeat(first, n) + within * step, n
 
 
-class ItemIndex:
-    """Shingles and per-size minima of a block of benchmark items."""
+class ShingleIndex:
+    """Shingles and per-size minima of benchmark items; ``split`` says what the shingles are made of."""
 
-    def __init__(self, texts: list[str | None], width: int, threshold: float):
-        self.width, self.threshold = width, threshold
-        words = folded_words(pa.array(texts, pa.string()))
+    def __init__(self, texts: pa.Array, split: Callable[[pa.Array], Words], width: int, threshold: float):
+        self.split, self.width, self.threshold = split, width, threshold
+        words = split(texts)
         hashes, at = words.windows(width)
         owner = words.doc[at]
         self.shingles = [np.unique(x) for x in np.split(hashes, np.searchsorted(owner, np.arange(1, len(texts))))]
@@ -72,10 +82,12 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Index of the text, index of the item, and the share of the item's shingles in the text."""
-        words = folded_words(texts)
+        if not self.classes:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        words = self.split(texts)
         hashes, at = words.windows(self.width)
         pairs = set()
-        if len(hashes) and self.classes:
+        if len(hashes):
             doc = words.doc[at]
             first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
             size = np.diff(np.append(first, len(doc)))
@@ -102,6 +114,22 @@ class ItemIndex:
         return np.array(d, np.int64), np.array(i, np.int64), np.array(share, float)
 
 
+class ItemIndex:
+    """A block of benchmark items, those with ``width`` words or more by their words and all others by their characters."""
+
+    def __init__(self, texts: list[str | None], width: int, threshold: float):
+        texts = pa.array(texts, pa.string())
+        wordy, none = pa.array(folded_words(texts).counts >= width), pa.scalar(None, pa.string())
+        self.parts = [
+            ShingleIndex(pc.if_else(wordy, texts, none), folded_words, width, threshold),
+            ShingleIndex(pc.if_else(wordy, none, texts), folded_characters, CHARACTERS, threshold),
+        ]
+
+    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`ShingleIndex.search`, for all items."""
+        return tuple(np.concatenate(found) for found in zip(*[part.search(texts) for part in self.parts]))
+
+
 def item_blocks(benchmark: DataFrame, width: int, threshold: float) -> Iterator[tuple[list, ItemIndex]]:
     """The ids and the index of every block of items."""
     items = benchmark.select("item_id", "text").distinct()
@@ -116,9 +144,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = 5,
     """``doc_id, item_id, containment`` for every item of which a document holds at least
     ``threshold`` of the distinct ``width``-word shingles.
 
-    Case and ASCII punctuation don't count.  A missing or shorter text, of a document
-    or an item, has no shingle and is never matched.  Documents without an id are
-    reported with a null id; columns other than those named are ignored.
+    Case and ASCII punctuation don't count.  An item of fewer than ``width`` words is compared by
+    its shingles of 10 characters, without spaces; one of fewer than 10 characters, such as
+    "yes", says nothing about a document and is never matched.  A missing text has no shingle.
+    Whole documents are searched, however long.  Documents without an id are reported with a null id, and rows that are
+    reported alike are reported once; columns other than those named are ignored.  Without documents or items there are no rows.
     """
 
     def finder(ids: list, index: ItemIndex):

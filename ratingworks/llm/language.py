@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from ratingworks.plans.store import TableStore
 
 START = "▁"  # begins every word, and the pieces that begin one
 LONGEST_PIECE = 10
-LONGEST_WORD = 24  # longer runs of letters are scored in parts of this length
+LONGEST_LEARNED = 24  # longer runs of letters are learned from in parts of this length, but scored whole
 FLOOR = 1e-7  # probability of a single letter that the model hasn't seen
 APART = (*SEPARATORS, *string.punctuation.encode(), *string.digits.encode())
 ROUNDS = 4
@@ -70,9 +72,9 @@ class PieceModel:
             value = (value * BASE + ord(letter) + 1) % (1 << 64)
         return value
 
-    def cut(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Words of one length at a time: the index of each one's word, and their letters."""
-        parts = [(i, (START + w)[a : a + LONGEST_WORD]) for i, w in enumerate(words) if w for a in range(0, len(w) + 1, LONGEST_WORD)]
+    def cut(self, words: list[str], longest: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Words, or their parts of up to ``longest`` letters, one length at a time: the index of each one's word, and their letters."""
+        parts = [(i, (START + w)[a : a + (longest or len(w) + 1)]) for i, w in enumerate(words) if w for a in range(0, len(w) + 1, longest or len(w) + 1)]
         size = np.array([len(p) for _, p in parts], np.int64)
         owner = np.array([i for i, _ in parts], np.int64)
         for n in np.unique(size):
@@ -99,17 +101,20 @@ class PieceModel:
         """Log-probability of each word in each language."""
         out = np.zeros((len(words), self.table.shape[1]))
         for owner, text in self.cut(words):
-            forward = np.zeros((text.shape[1] + 1, len(text), self.table.shape[1]))
-            forward[0] = 1
-            for start, end, piece in self.lattice(text):
-                forward[end] += forward[start] * self.chance(start, end, piece, None)
-            np.add.at(out, owner, np.log(forward[-1]))
+            # Chances of the beginnings that a piece can still follow, as multiples of exp(scale), so that long words don't vanish.
+            scale, forward = np.zeros((len(text), self.table.shape[1])), [np.ones((len(text), self.table.shape[1]))]
+            for end, cells in groupby(self.lattice(text), itemgetter(1)):
+                forward.append(sum(forward[start - end] * self.chance(start, end, piece, None) for start, _, piece in cells))
+                if end % LONGEST_PIECE == 0:
+                    top = np.max(forward[-LONGEST_PIECE:], axis=0)
+                    forward, scale = [f / top for f in forward[-LONGEST_PIECE:]], scale + np.log(top)
+            np.add.at(out, owner, np.log(forward[-1]) + scale)
         return out
 
     def expected(self, words: list[str], language: np.ndarray, count: np.ndarray) -> np.ndarray:
         """How often each piece is expected in each language, given how often each word occurs in one."""
         out = np.zeros(self.table.size)
-        for owner, text in self.cut(words):
+        for owner, text in self.cut(words, LONGEST_LEARNED):
             own, cells = language[owner], list(self.lattice(text))
             chances = [self.chance(*cell, own)[:, 0] for cell in cells]
             forward = np.zeros((text.shape[1] + 1, len(text)))

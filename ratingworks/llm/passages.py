@@ -11,9 +11,8 @@ that are removed.
 3. The repeated windows return to their documents, which cut them out.
 
 Hashes travel packed, one row per slice and range.  ``parts`` is the number of
-ranges and of document groups.  A task holds one of them at a time, so it has to
-grow with the corpus; by default it follows the shuffle partitions.  Two different
-windows are taken for equal with a chance of 2**-64 per pair.
+ranges and of document groups.  A task holds one of them at a time, so by default it
+grows with the text of the corpus.  Two different windows are taken for equal with a chance of 2**-64 per pair.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ PACKED_DDL = "part bigint, settled boolean, ids binary, counts binary, hashes bi
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("removed", SPANS), ("text", pa.string())])
 RESULT_DDL = "doc_id bigint, n_words bigint, n_removed bigint, removed array<struct<start:bigint,end:bigint>>, text string"
+PART_BYTES = 128 << 20  # of text for each range and group of documents
 NO_ID = np.iinfo(np.int64).max  # a missing id counts as larger than any other
 
 
@@ -167,6 +167,12 @@ def remove_windows(width: int):
     return run
 
 
+def count_parts(docs: DataFrame) -> int:
+    """One part for every :data:`PART_BYTES` of text, and no fewer than the session's shuffle partitions."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // PART_BYTES))
+
+
 def remove_repeated_passages(docs: DataFrame, width: int = 13, parts: int | None = None) -> DataFrame:
     """Cut every passage of at least ``width`` words that a document with a smaller ``doc_id`` holds too.
 
@@ -178,7 +184,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, parts: int | None
     share an id count as one document and do not shorten each other; rows without an
     id come last.  An empty table gives an empty result.
     """
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or count_parts(docs)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     windows = docs.mapInArrow(slice_windows(width, parts), PACKED_DDL)
     repeated = windows.groupBy("part").applyInArrow(settle(parts), PACKED_DDL)

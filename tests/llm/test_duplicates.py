@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ratingworks.llm import passages
 from ratingworks.llm.components import connected_components
 from ratingworks.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups, ordered_matches
 from ratingworks.llm.passages import remove_repeated_passages
@@ -51,6 +52,14 @@ def test_removed_intervals_are_maximal(spark):
     assert spans == {1: [], 2: [(1, 21), (22, 42)]}
 
 
+def test_parts_grow_with_the_text(spark, monkeypatch):
+    docs = documents(spark, [(1, "é" * 5000), (2, None), (3, "a")])
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert passages.count_parts(docs) == passages.count_parts(docs.limit(0)) == least
+    monkeypatch.setattr(passages, "PART_BYTES", 100)
+    assert passages.count_parts(docs) == 101
+
+
 def test_no_documents(spark):
     empty = documents(spark, [])
     assert remove_repeated_passages(empty).count() == 0

@@ -1,6 +1,7 @@
 import re
 import string
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 
@@ -38,6 +39,20 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert find_benchmark_items(docs.limit(0), bench).count() == 0
 
 
+def test_benchmark_items_with_few_words_are_found_by_their_characters(spark):
+    items = {1: "What is dark matter?", 2: "水在一个大气压下的沸点是多少度", 3: "yes", 4: None, 5: "", 6: "Who painted the ceiling?"}
+    bench = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    texts = [
+        (1, prose("en", 3000, 1) + " what is DARK\nmatter, " + prose("en", 3000, 2)),
+        (2, "问题：水在一个大气压下的沸点是多少度？请回答。"),
+        (3, "yes, it does matter what is dark " + prose("en", 50, 3)),
+        (4, None),
+    ]
+    docs = documents(spark, texts)
+    assert {tuple(r) for r in find_benchmark_items(docs, bench).collect()} == {(1, 1, 1.0), (2, 2, 1.0)}
+    assert {r.doc_id for r in drop_contaminated(docs, bench).collect()} == {3, 4}
+
+
 def test_language_of_held_out_texts(spark):
     train = documents(spark, [(i, prose(lang, 60, i), lang, "s") for i in range(40) for lang in ("en", "fr")])
     rows = [(i, prose("en" if i % 2 else "fr", 30, 500 + i)) for i in range(20)] + [(100, None), (101, "12 + 3"), (102, "x" * 100_000)]
@@ -59,6 +74,20 @@ def test_word_probability_sums_all_segmentations():
     assert np.isclose(np.exp(model.score(["abc"])[0, 0]), ways, rtol=1e-6)
 
 
+def test_long_words_are_scored_whole():
+    from ratingworks.llm.language import FLOOR, PieceModel
+
+    chances = {"▁ab": 0.15, "ba": 0.2, "aba": 0.01, "bab": 0.3, "a": 0.02}
+    model = PieceModel(list(chances), np.array([[p] for p in chances.values()]))
+    words = ["ab" * 30, "ab" * 400 + "é", "a"]
+    for word, got in zip(words, model.score(words)[:, 0]):
+        text, ways = "▁" + word, [Decimal(1)]
+        for end in range(1, len(text) + 1):
+            pieces = ((size, text[end - size : end]) for size in range(1, min(end, 3) + 1))
+            ways.append(sum(ways[end - size] * Decimal(chances.get(piece, FLOOR if size == 1 else 0)) for size, piece in pieces))
+        assert np.isclose(got, float(ways[-1].ln()), rtol=1e-9)
+
+
 def test_quality_rules_count_and_reject_other_forms(spark):
     good = [(i, prose("en", 200, i)) for i in range(40)]
     noisy = (100, " ".join(w + "***" for w in prose("en", 200, 99).split()))
