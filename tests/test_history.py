@@ -40,6 +40,15 @@ def test_similar_movies_equal_all_pairs(spark, monkeypatch):
     assert similar.similar_movies(fixture.ratings(spark, []), 1.0).count() == 0
 
 
+def test_similar_movies_pass_on_best_partners_only(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_MOVIES", 4)
+    ratings = fixture.ratings(spark, made_up())
+    assert similar.movie_products(ratings, 2.5, 2).groupBy("a").count().agg({"count": "max"}).first()[0] == 2
+    whole = sorted(similar.similar_movies(ratings, 2.5, top=4).collect())
+    monkeypatch.setattr(similar, "USERS_AT_ONCE", 15)  # now most movies are added up in several tasks
+    assert [r[:3] for r in sorted(similar.similar_movies(ratings, 2.5, top=4).collect())] == [r[:3] for r in whole]
+
+
 def test_context_holds_earlier_ratings_only(spark):
     rows = made_up()
     for r in ratings_in_context(fixture.ratings(spark, rows)).collect():
