@@ -2,6 +2,7 @@
 
 from fractions import Fraction as Fr
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +64,23 @@ def test_sweep_matches_separate_fits(train, test_rows):
             assert losses[(m, lam)] == pytest.approx(value, abs=1e-6)
 
 
+def test_sweep_holds_effects_of_genres_and_years_only(train, test_rows):
+    """What is kept as arrays has a row per genres string or year, not per movie."""
+    stored = {}
+
+    def save(df, name):
+        stored[name] = df.cache()
+        return stored[name]
+
+    tuning.sweep(train, test_rows, 3.0, lambdas=[0.0, 1.0], save=save)
+    genres = tuning.fit_group(stored["sweep_users"], "genres", np.array([0.0, 1.0]), {})
+    years, effects = tuning.fit_group(stored["sweep_users"], "year", np.array([0.0, 1.0]), {"genres": genres})
+    assert len(genres[0]) == 3 and years.tolist() == [1958, 1995, 2001]
+    for i, lam in enumerate([0.0, 1.0]):
+        assert sorted(genres[1][:-1, i]) == pytest.approx(sorted(float(v) for v in EXPECTED[lam]["b_g"].values()), abs=1e-12)
+        assert effects[:-1, i].tolist() == pytest.approx([float(v) for v in EXPECTED[lam]["b_y"].values()], abs=1e-12)
+
+
 def test_mean_only_loss(spark, test_rows):
     scored = test_rows.withColumn("pred", F.lit(3.0))
     assert scored.agg(bias.rmse(scored)).first()[0] == pytest.approx(0.353553, abs=1e-6)
