@@ -1,5 +1,6 @@
 """Stream jobs on a few landed records (made up for the tests)."""
 
+import os
 from datetime import datetime, timezone
 
 import pytest
@@ -54,6 +55,16 @@ def test_a_crash_before_files_are_recorded_loses_and_doubles_nothing(spark, scra
     assert {(r["userId"], r["rating"]) for r in current.collect()} == {(1, 2.0), (2, 5.0)}
 
 
+def test_the_clean_table_is_kept_without_stream_state(spark, scratch):
+    """An older record that arrives later is logged, but isn't the current one."""
+    land(spark, f"{scratch}/in", [(1, 1, 4.0, 100, 100)])
+    landed.stream_clean_ratings(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state")
+    land(spark, f"{scratch}/in", [(1, 1, 2.0, 50, 200)])
+    current = landed.stream_clean_ratings(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state")
+    assert [r["rating"] for r in current.collect()] == [4.0]
+    assert not os.path.exists(f"{scratch}/state/clean_ratings/state")
+
+
 def test_a_replaced_rating_leaves_the_figures_of_its_movie(spark, scratch):
     land(spark, f"{scratch}/in", [(1, 1, 4.0, 100, 100), (2, 1, 2.0, 100, 100)])
     land(spark, f"{scratch}/in", [(1, 1, 1.0, 200, 300), (1, 1, 1.0, 200, 300)])
