@@ -57,6 +57,18 @@ def test_effects_match_exact_fractions(train, lam):
             assert got[k] == pytest.approx(float(v), abs=1e-12)
 
 
+def test_genres_and_years_are_fitted_on_sums(train):
+    """The rows are read with their user effects once, not for each further effect."""
+    stored = {}
+
+    def save(df, name):
+        stored[name] = df.cache()
+        return stored[name]
+
+    bias.fit(train, 1.0, save=save)
+    assert stored["left_by_group"].count() == train.select("genres", "year").distinct().count()
+
+
 def test_sweep_matches_separate_fits(train, test_rows):
     losses = {(r["model"], r["lambda"]): r["rmse"] for r in tuning.sweep(train, test_rows, 3.0, lambdas=[0.0, 1.0]).collect()}
     for lam, expected in LOSSES.items():
