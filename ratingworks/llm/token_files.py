@@ -28,6 +28,7 @@ from ratingworks.llm.words import SEPARATORS, Words, find_words, slices, text_by
 
 BLOCK_IDS = 1 << 16  # a block ends with the document that reaches this many ids
 CACHED_WORDS = 1_000_000
+ENCODED_AT_ONCE = 1 << 20  # bytes of text; encoding takes many times as much memory
 BLANK, OTHER, LETTER, MARK = 0, 1, 3, 7  # only a letter and a mark add up to 10
 KINDS = np.full(256, OTHER, np.uint8)
 KINDS[list(SEPARATORS)] = BLANK
@@ -110,7 +111,7 @@ def shared_encoder(tokenizer: str) -> WordEncoder:
 def _encode_blocks(tokenizer: str, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, block, first = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, ENCODED_AT_ONCE):
             ids, counts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             ends = np.cumsum(counts + 1)

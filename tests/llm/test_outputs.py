@@ -1,6 +1,8 @@
 import os
+import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from ratingworks.llm import simple8b
+from ratingworks.llm import simple8b, token_files
 from ratingworks.llm.conversations import render_conversations
 from ratingworks.llm.mixing import mix_sources, poisson_table
 from ratingworks.llm.token_files import WordEncoder, read_token_files, write_token_files
@@ -113,3 +115,17 @@ def test_long_conversations_stay_whole(spark):
     assert [(r.part, r.n_turns) for r in render_conversations(turns).collect()] == [(0, 1500)]
     assert sorted((r.part, r.n_turns) for r in render_conversations(turns, part_turns=600).collect()) == [(0, 600), (1, 600), (2, 300)]
     assert render_conversations(turns.limit(0)).count() == 0
+
+
+def test_encoding_takes_little_memory_at_a_time(monkeypatch):
+    monkeypatch.setattr(token_files, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    with open(TOKENIZER, encoding="utf-8") as file:
+        run = token_files._encode_blocks(file.read(), 2)
+    text = "made up words for the test " * 40
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(8000)), "text": [text] * 8000})
+    next(run([batch.slice(0, 10)]))  # reads the tokenizer
+    tracemalloc.start()
+    blocks = sum(1 for _ in run([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert blocks > 8 and peak < 40 << 20
