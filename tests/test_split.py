@@ -60,3 +60,23 @@ def test_salts_give_independent_samples(spark):
     a = split.stratified_sample(df, 10, "1:outer").filter("sampled").select("userId", "movieId")
     b = split.stratified_sample(df, 10, "1:inner").filter("sampled").select("userId", "movieId")
     assert a.exceptAll(b).count() > 0.5 * a.count()
+
+
+def test_only_sampled_rows_are_stored_again_by_the_repair(spark):
+    """User 3 and movie 9 have sampled rows only."""
+    rows = [(1, 1, False), (1, 2, False), (2, 1, False), (2, 2, True), (3, 1, True), (1, 9, True)]
+    stored = []
+
+    def save(df, name):
+        stored.extend(df.collect())
+        return df
+
+    out = split.repair_cold_keys(spark.createDataFrame(rows, "userId bigint, movieId bigint, sampled boolean"), save=save)
+    assert len(stored) == 3
+    assert [(r.userId, r.movieId) for r in out.filter("is_holdout").collect()] == [(2, 2)]
+    assert [r.userId for r in out.filter("unseen_user").collect()] == [3] and out.count() == 6
+
+
+def test_copies_of_the_last_sampled_row_fill_the_sample_exactly(spark):
+    df = spark.createDataFrame([(1, 1, 3.0)] * 25, "userId bigint, movieId bigint, rating double")
+    assert split.stratified_sample(df, 10, "1:outer").filter("sampled").count() == 3
