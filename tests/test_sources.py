@@ -113,3 +113,9 @@ def test_copies_of_a_record_are_accounted_for(spark):
     assessed = landed.assess_ratings(df.withColumn("received_at", F.timestamp_seconds("at")))
     assert [r["rating"] for r in landed.current_ratings(assessed).collect()] == [4.0]
     assert sorted(r["reason"] for r in landed.rejected_ratings(assessed).collect()) == ["bad_rating"] + ["null_movie"] * 3 + ["superseded"] * 6
+
+
+def test_landed_records_are_exchanged_once(spark):
+    df = spark.createDataFrame([], "userId bigint, movieId bigint, rating double, timestamp bigint, received_at timestamp")
+    plan = landed.assess_ratings(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
