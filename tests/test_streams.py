@@ -65,6 +65,17 @@ def test_the_clean_table_is_kept_without_stream_state(spark, scratch):
     assert not os.path.exists(f"{scratch}/state/clean_ratings/state")
 
 
+@pytest.mark.parametrize("job, expected", [("ratings_per_movie", [(1, 2, 3.0), (2, 1, 5.0)])])
+def test_records_sent_again_later_count_once_without_stream_state(spark, scratch, job, expected):
+    run = getattr(landed, f"stream_{job}")
+    land(spark, f"{scratch}/in", [(1, 1, 4.0, 100, 100), (1, 1, 4.0, 100, 100), (3, 1, 9.0, 100, 100)])
+    run(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state")
+    land(spark, f"{scratch}/in", [(1, 1, 4.0, 100, 900), (1, 1, 2.0, 200, 900), (2, 2, 5.0, 100, 900)])
+    found = run(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state")
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    assert not os.path.exists(f"{scratch}/state/{job}/state")
+
+
 def test_a_replaced_rating_leaves_the_figures_of_its_movie(spark, scratch):
     land(spark, f"{scratch}/in", [(1, 1, 4.0, 100, 100), (2, 1, 2.0, 100, 100)])
     land(spark, f"{scratch}/in", [(1, 1, 1.0, 200, 300), (1, 1, 1.0, 200, 300)])
