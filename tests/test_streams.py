@@ -65,7 +65,7 @@ def test_the_clean_table_is_kept_without_stream_state(spark, scratch):
     assert not os.path.exists(f"{scratch}/state/clean_ratings/state")
 
 
-@pytest.mark.parametrize("job, expected", [("ratings_per_movie", [(1, 2, 3.0), (2, 1, 5.0)])])
+@pytest.mark.parametrize("job, expected", [("ratings_per_movie", [(1, 2, 3.0), (2, 1, 5.0)]), ("global_mean", [(3, 11 / 3)])])
 def test_records_sent_again_later_count_once_without_stream_state(spark, scratch, job, expected):
     run = getattr(landed, f"stream_{job}")
     land(spark, f"{scratch}/in", [(1, 1, 4.0, 100, 100), (1, 1, 4.0, 100, 100), (3, 1, 9.0, 100, 100)])
