@@ -1,105 +1,109 @@
 """One complete version of the clean ratings per year of arrival, kept up to date by a stream.
 
-Each micro-batch is reduced to the newest record per pair and year and added to a log.  The version of a
-year is the one before it merged with the year's part of the log.  It is written aside and then
-renamed into place, so readers find it whole or not at all, and what a stop leaves unfinished is built
-again from the log by the next run.  A year that gets further records has its version replaced, and readers
-take the latest.
+Each micro-batch is added to a log.  Most ratings are the same in many versions, so each is stored once, with the
+years from ``since`` until before ``until`` in whose versions it is: storage and work grow with the ratings and not with the
+number of versions, and reading a version is a filter.  All versions are found in one grouping of the log.  They are written
+aside and then renamed into place, so readers find them whole or not at all, and what a stop leaves unfinished is
+built again from the log by the next run.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratingworks.plans.files import delete_folder, folder_names, move_once
-from ratingworks.sources.landed import PAIR, RATING_COLUMNS, current_per_pair, is_valid_record
+from ratingworks.sources.landed import PAIR, RATING_COLUMNS, is_valid_record
 from ratingworks.sources.schemas import RATINGS
 from ratingworks.streaming.landed import _run
 from ratingworks.streaming.tables import BATCH, read_log, write_batch
 
-LOG = "userId bigint, movieId bigint, rating double, timestamp bigint, received_at timestamp, year int"
 CLEAN = "userId bigint, movieId bigint, rating double, timestamp bigint, received_at timestamp"
+LOG = f"{CLEAN}, year int"
+HELD = f"{CLEAN}, since int, until int, replaced double"
 
 
 def utc_year(moment: str) -> Column:
     return F.year(F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int")))
 
 
+def current_by_year(records: DataFrame) -> DataFrame:
+    """Each valid record that is its pair's current one at the end of a ``year`` of arrival, once.
+
+    It is current in the versions ``since`` its year until before ``until`` (null: to the last).  ``replaced`` is the rating that it
+    took the place of, null for a new pair.  The records are exchanged and sorted once, by pair and year.
+    """
+    by_year = Window.partitionBy(*PAIR).orderBy("year")
+    place = F.struct("timestamp", "received_at", "rating")
+    current = records.withColumn("_newest", F.max(place).over(by_year)).filter(place == F.col("_newest"))
+    first = current.withColumn("_before", F.lag("_newest").over(by_year)).filter(~F.col("_newest").eqNullSafe(F.col("_before")))
+    return first.select(*RATING_COLUMNS, F.col("year").alias("since"), F.lead("year").over(by_year).alias("until"), F.col("_before.rating").alias("replaced"))
+
+
 class RatingVersions:
     """The versions under the folder ``table``."""
 
     def __init__(self, spark: SparkSession, table: str):
         self.spark, self.root = spark, table.rstrip("/")
-        self.made: set[str] = set()  # folders of versions that this object has published
+        self.made: set[str] = set()  # folders that this object has published
 
     def add(self, batch: DataFrame, number: int) -> None:
-        """Log a micro-batch; a row without a movie marks each year in it, so that years without a valid record count too."""
-        dated = batch.select(*RATING_COLUMNS, utc_year("received_at").alias("year")).persist()
-        newest = F.max(F.struct("timestamp", "received_at", "rating")).alias("m")
-        current = dated.filter(is_valid_record()).groupBy(*PAIR, "year").agg(newest).select(*PAIR, "m.rating", "m.timestamp", "m.received_at", "year")
-        marks = dated.select("year").distinct().selectExpr(*(f"CAST(NULL AS {t}) AS {c}" for c, t in (x.split() for x in CLEAN.split(", "))), "year")
-        write_batch(current.union(marks), f"{self.root}/log", number)
-        dated.unpersist()
-
-    def paths(self) -> dict[int, str]:
-        """The folder of each year's latest version."""
-        found = {}
-        for name in folder_names(self.spark, f"{self.root}/versions"):
-            year, upto = (int(x) for x in name.split("-"))
-            found[year] = max(found.get(year, (-1, "")), (upto, f"{self.root}/versions/{name}"))
-        return {year: path for year, (_, path) in sorted(found.items())}
+        """Log all records of a micro-batch; a year without a valid one has a version too."""
+        write_batch(batch.select(*RATING_COLUMNS, utc_year("received_at").alias("year")), f"{self.root}/log", number)
+
+    def stored(self) -> DataFrame:
+        """The latest published ratings with the years that they are held for; a row without a movie marks each year."""
+        names = folder_names(self.spark, f"{self.root}/versions")
+        return self.spark.read.schema(HELD).parquet(f"{self.root}/versions/{names[-1]}") if names else self.spark.createDataFrame([], HELD)
 
     def read(self, year: int) -> DataFrame:
         """The clean ratings as they were at the end of ``year``."""
-        return self.spark.read.schema(CLEAN).parquet(self.paths()[year])
+        held = (F.col("since") <= year) & (F.col("until").isNull() | (F.col("until") > year))
+        return self.stored().filter(F.col("movieId").isNotNull() & held).select(*RATING_COLUMNS)
 
     def publish(self) -> None:
-        """Build and publish every version that the log has records for and that isn't up to date."""
+        """Build and publish the versions, unless they are up to date with the log."""
         log = read_log(self.spark, f"{self.root}/log", LOG)
-        last = {r.year: r.last for r in log.filter("movieId IS NULL").groupBy("year").agg(F.max(BATCH).alias("last")).collect()}
-        before, upto = self.spark.createDataFrame([], CLEAN), -1
-        for year in sorted(last):
-            upto = max(upto, last[year])
-            path = f"{self.root}/versions/{year}-{upto:09d}"
-            if self.paths().get(year) != path:
-                staged = f"{self.root}/staged-{uuid.uuid4().hex}"
-                records = log.filter((F.col("year") == year) & F.col("movieId").isNotNull()).select(*RATING_COLUMNS)
-                current_per_pair(before.select(*RATING_COLUMNS).union(records)).write.parquet(staged)
-                if not move_once(self.spark, staged, path):  # another run was faster
-                    delete_folder(self.spark, staged)
-                for old in [p for p in self.made if p.startswith(f"{self.root}/versions/{year}-") and p != path]:
-                    delete_folder(self.spark, old)
-                    self.made.remove(old)
-                self.made.add(path)
-            before = self.spark.read.schema(CLEAN).parquet(path)
+        years = log.groupBy("year").agg(F.max(BATCH).alias("last")).collect()
+        name = f"{max((r.last for r in years), default=-1):09d}"
+        if not years or name in folder_names(self.spark, f"{self.root}/versions"):
+            return
+        marks = self.spark.createDataFrame([(None, None, None, None, None, r.year, None, None) for r in years], HELD)
+        staged, path = f"{self.root}/staged-{uuid.uuid4().hex}", f"{self.root}/versions/{name}"
+        current_by_year(log.filter(is_valid_record())).union(marks).write.option("compression", "zstd").parquet(staged)
+        if not move_once(self.spark, staged, path):  # another run was faster
+            delete_folder(self.spark, staged)
+            return
+        for old in self.made:
+            delete_folder(self.spark, old)
+        self.made = {path}
 
     def summary(self) -> DataFrame:
         """``version, pairs, added, changed, mean_rating`` of each version, read from the stored versions.
 
         ``added`` pairs are missing in the version before, and ``changed`` ones have another rating there.
         """
-        paths = self.paths()
-        years = self.spark.createDataFrame([(y,) for y in paths], "version int")
-        if not paths:
-            return years.selectExpr("version", "0L AS pairs", "0L AS added", "0L AS changed", "CAST(NULL AS DOUBLE) AS mean_rating")
-        rows = reduce(DataFrame.union, [self.spark.read.schema(CLEAN).parquet(p).select(F.lit(y).alias("version"), *PAIR, "rating") for y, p in paths.items()])
-        earlier = F.lag("rating").over(Window.partitionBy(*PAIR).orderBy("version"))  # no version loses a pair
-        compared = rows.withColumn("before", earlier).groupBy("version").agg(
-            F.count("*").alias("pairs"), F.count_if(F.col("before").isNull()).alias("added"), F.count_if(F.col("before") != F.col("rating")).alias("changed"), F.avg("rating").alias("mean_rating")
-        )
-        return years.join(compared, "version", "left").na.fill(0, ["pairs", "added", "changed"])
+        stored = self.stored()
+        years = stored.filter("movieId IS NULL").select(F.col("since").alias("version"))
+        changed = F.count_if(F.col("replaced") != F.col("rating"))
+        spans = stored.filter("movieId IS NOT NULL").groupBy("since", "until").agg(
+            F.count("*").alias("n"), F.count_if(F.col("replaced").isNull()).alias("new"), changed.alias("other"), F.sum("rating").alias("total")
+        )  # a row per two years at most
+        starts = F.col("since") == F.col("version")
+        held = years.join(spans, (F.col("since") <= F.col("version")) & (F.col("until").isNull() | (F.col("until") > F.col("version"))), "left")
+        counts = {"pairs": F.col("n"), "added": F.when(starts, F.col("new")), "changed": F.when(starts, F.col("other"))}
+        sums = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in counts.items()]
+        return held.groupBy("version").agg(*sums, (F.sum("total") / F.sum("n")).alias("mean_rating"))
 
 
 def stream_rating_versions(
     spark: SparkSession, folder: str, table: str, checkpoint: str, files_per_trigger: int = 1,
     stop_after: int | None = None, after_batch: Callable[[int], None] | None = None,
 ) -> RatingVersions:
-    """Read the landed files of ``folder`` that no earlier run has read, then publish the versions they change."""
+    """Read the landed files of ``folder`` that no earlier run has read, then publish the versions."""
     versions = RatingVersions(spark, table)
 
     def apply(batch: DataFrame, number: int) -> None:

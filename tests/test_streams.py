@@ -113,6 +113,7 @@ def test_every_year_of_arrival_has_a_whole_version(spark, scratch):
     versions = stream_rating_versions(spark, source, table, state)
     assert [tuple(r) for r in versions.summary().orderBy("version").collect()] == [(2020, 2, 2, 0, 3.5), (2021, 2, 0, 1, 2.5)]
     old = versions.read(2021)
+    assert versions.stored().filter("movieId IS NOT NULL").count() == 3  # a rating is stored once, however many versions hold it
     land(spark, source, [(3, 1, 5.0, 50, second + DAY), (4, 1, 7.0, 50, third), (2, 1, 3.0, 300, fourth), (3, 1, 1.0, 40, fourth)])
     versions = stream_rating_versions(spark, source, table, state)
     summary = [tuple(r)[:4] for r in versions.summary().orderBy("version").collect()]
