@@ -39,6 +39,14 @@ def test_late_rows_are_judged_by_what_arrived_strictly_before(spark, scratch):
     assert sorted(r["n"] for r in daily.collect()) == [1] * 6
 
 
+def test_rows_are_exchanged_once_to_find_the_late_ones(spark):
+    batch = spark.createDataFrame([(u, 1, 4.0, 100 * u, at(u)) for u in range(9)], RATINGS)
+    flagged = landed._flag_late(batch, 150)
+    assert {r["userId"]: r["prev_max"] for r in flagged.collect()} == {0: 150, 1: 150} | {u: max(150, 100 * u - 100) for u in range(2, 9)}
+    plan = flagged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2 and "received_at" not in "".join(line for line in plan.splitlines() if "Join" in line)
+
+
 def test_a_crash_before_files_are_recorded_loses_and_doubles_nothing(spark, scratch):
     source, table, state = f"{scratch}/in", f"{scratch}/out", f"{scratch}/state"
 
