@@ -2,7 +2,7 @@
 
 A redraw takes as many users as there are, with replacement, each with all its scored
 rows, so the ratings of one user stay together.  How often a user is drawn is a Poisson
-number from a generator seeded by the user: every task redraws its own users, all models
+number that follows from the user's id: every task redraws its own users, all models
 share the redraws, and the same input gives the same intervals.  Losses are ratios of
 sums, so only one row of sums per redraw leaves a task.
 """
@@ -10,6 +10,7 @@ sums, so only one row of sums per redraw leaves a task.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from math import exp, factorial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,24 @@ from pyspark.sql import functions as F
 
 USERS_AT_ONCE = 1000
 
+# Poisson numbers of mean 1 for each value of 16 random bits.
+POISSON = np.searchsorted(np.cumsum([exp(-1) / factorial(k) for k in range(9)]), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(float)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """The SplitMix64 hash of unsigned 64-bit integers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def times_drawn(users: np.ndarray, draws: int, seed: int) -> np.ndarray:
+    """How often each user (row) is in each redraw (column)."""
+    step = np.uint64(0x9E3779B97F4A7C15)
+    own = mixed(mixed(users.astype(np.uint64) + step) + np.array([seed], np.uint64) * step)
+    bits = mixed(own[:, None] + np.arange(1, -(-draws // 4) + 1, dtype=np.uint64) * step)  # four numbers each
+    return POISSON[bits.view(np.uint16)[:, :draws]]
+
 
 def redrawn_losses(scored: DataFrame, errors: list[str], draws: int = 4000, seed: int = 1) -> DataFrame:
     """``draw`` and, under the names ``errors``, the root mean squared error of each model over every redraw.
@@ -34,9 +53,8 @@ def redrawn_losses(scored: DataFrame, errors: list[str], draws: int = 4000, seed
         for whole in batches:
             for start in range(0, whole.num_rows, USERS_AT_ONCE):
                 batch = whole.slice(start, USERS_AT_ONCE)
-                seeds = [(seed, user % (1 << 64)) for user in batch.column("userId").to_pylist()]
-                drawn = np.stack([np.random.default_rng(s).poisson(1.0, draws) for s in seeds], axis=1)
-                sums += drawn @ np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names])
+                drawn = times_drawn(batch.column("userId").to_numpy(), draws, seed)
+                sums += drawn.T @ np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in names])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(draws)), *(pa.array(c) for c in sums.T.copy())], ["draw", *names])
 
     drawn = users.mapInArrow(redraw, "draw bigint, " + ", ".join(f"{c} double" for c in names))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratingworks.operators import recommend
 from ratingworks.operators.factors import latent_factors
-from ratingworks.operators.intervals import limits, redrawn_losses
+from ratingworks.operators.intervals import limits, redrawn_losses, times_drawn
 from ratingworks.operators.reception import delivery_report
 from ratingworks.operators.sequences import rating_sequences
 from tests import fixture
@@ -94,6 +94,15 @@ def test_loss_intervals_equal_a_plain_bootstrap(spark):
     assert missing.filter("a IS NOT NULL AND b IS NULL").count() == 4000
 
 
+def test_redraws_are_independent_poisson_numbers_fixed_by_the_user():
+    users = np.arange(-500, 1500)
+    drawn = times_drawn(users, 1001, 1)
+    assert drawn.shape == (2000, 1001) and abs(drawn.mean() - 1) < 0.005 and abs(drawn.var() - 1) < 0.01
+    assert np.abs(np.corrcoef(drawn[:200])[np.triu_indices(200, 1)]).max() < 0.2
+    assert np.abs(np.corrcoef(drawn.T[:200])[np.triu_indices(200, 1)]).max() < 0.2
+    assert (times_drawn(users[7:9], 1001, 1) == drawn[7:9]).all() and (times_drawn(users, 1001, 2) != drawn).any()
+
+
 def test_taste_vectors_reach_the_least_loss(spark):
     rng = np.random.default_rng(2)
     users, movies, size, penalty = 80, 30, 3, 0.1
