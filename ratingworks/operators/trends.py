@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,27 +18,36 @@ DAY = 86_400
 STIFFNESS = 1000.0  # cost of a squared change of the effect by 1 within a month
 
 
-def smooth_effects(months: np.ndarray, n: np.ndarray, total: np.ndarray, lam: float, stiffness: float = STIFFNESS) -> np.ndarray:
+def smooth_effects(
+    months: np.ndarray, n: np.ndarray, total: np.ndarray, lam: float, stiffness: float = STIFFNESS, size: np.ndarray | None = None
+) -> np.ndarray:
     """The effects f that minimise the squared error of all ratings, plus ``lam`` times the first one squared, plus
     ``stiffness`` times each squared change divided by the months between.
 
-    ``total`` holds the sums of the ratings' differences from the mean.  The equations are tridiagonal, so the work grows with
-    the number of months.
+    ``total`` holds the sums of the ratings' differences from the mean.  The arrays may hold many movies end to end, with
+    ``size`` months each.  The equations are tridiagonal, so the work grows with the number of months; each step solves one month
+    of all movies.
     """
-    bond = stiffness / np.diff(months)
+    size = np.array([len(months)]) if size is None else size
+    first = np.cumsum(size) - size
+    longest = np.argsort(-size, kind="stable")
+    places = [first[longest[: np.count_nonzero(size > i)]] + i for i in range(size.max())]
+    gap = np.diff(months.astype(float), append=np.inf)
+    gap[first + size - 1] = np.inf
+    bond = stiffness / gap
     diagonal = n.astype(float)
-    diagonal[0] += lam
-    diagonal[:-1] += bond
-    diagonal[1:] += bond
+    diagonal[first] += lam
+    diagonal += bond
+    diagonal[1:] += bond[:-1]
     effect = total.astype(float)
-    for i in range(1, len(effect)):
-        share = bond[i - 1] / diagonal[i - 1]
-        diagonal[i] -= share * bond[i - 1]
-        effect[i] += share * effect[i - 1]
-    effect[-1] /= diagonal[-1]
-    for i in range(len(effect) - 2, -1, -1):
-        effect[i] = (effect[i] + bond[i] * effect[i + 1]) / diagonal[i]
-    return effect
+    for at in places[1:]:
+        share = bond[at - 1] / diagonal[at - 1]
+        diagonal[at] -= share * bond[at - 1]
+        effect[at] += share * effect[at - 1]
+    effect = np.append(effect, 0.0)
+    for at in reversed(places):
+        effect[at] = (effect[at] + bond[at] * effect[at + 1]) / diagonal[at]
+    return effect[:-1]
 
 
 def movie_drift(ratings: DataFrame, mu: float, lam: float) -> DataFrame:
@@ -46,15 +56,18 @@ def movie_drift(ratings: DataFrame, mu: float, lam: float) -> DataFrame:
     counted = ratings.groupBy("movieId", month.alias("month")).agg(F.count("*").alias("n"), F.sum(F.col("rating") - F.lit(mu)).alias("total"))
     placed = F.struct((12 * F.year("month") + F.month("month")).alias("place"), "month", "n", "total")
     movies = counted.groupBy("movieId").agg(F.sort_array(F.collect_list(placed)).alias("months"))
-    lists = movies.select("movieId", F.col("months.place").alias("place"), F.col("months.month").alias("month"), F.col("months.n").alias("n"), F.col("months.total").alias("total"))
+    lists = movies.select("movieId", *[F.col(f"months.{c}").alias(c) for c in ("place", "month", "n", "total")])
 
-    def solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch["effect"] = [smooth_effects(*columns, lam) for columns in zip(batch["place"], batch["n"], batch["total"])]
-            yield batch[["movieId", "month", "n", "effect"]]
-
-    solved = lists.mapInPandas(solve, "movieId bigint, month array<date>, n array<bigint>, effect array<double>")
-    return solved.select("movieId", F.inline(F.arrays_zip("month", "n", "effect")))
+            if batch.num_rows:
+                size = batch.column("n").value_lengths().to_numpy()
+                place, month, n, total = (batch.column(c).flatten() for c in ("place", "month", "n", "total"))
+                effect = smooth_effects(*(c.to_numpy(zero_copy_only=False) for c in (place, n, total)), lam, size=size)
+                movie = batch.column("movieId").take(pa.array(np.repeat(np.arange(len(size)), size)))
+                yield pa.RecordBatch.from_arrays([movie, month, n, pa.array(effect)], ["movieId", "month", "n", "effect"])
+
+    return lists.mapInArrow(solve, "movieId bigint, month date, n bigint, effect double")
 
 
 def burst_weeks(counts: np.ndarray, totals: np.ndarray, share: np.ndarray) -> np.ndarray:

@@ -24,6 +24,16 @@ def test_effects_equal_dense_solve():
         assert np.allclose(smooth_effects(months, n, total, 2.5), np.linalg.solve(matrix, total))
 
 
+def test_many_movies_are_solved_at_once():
+    rng = np.random.default_rng(4)
+    size = np.array([3, 1, 12, 1, 7])
+    months = np.concatenate([np.cumsum(rng.integers(1, 9, k)) for k in size])
+    n, total = rng.integers(1, 50, len(months)), rng.normal(size=len(months))
+    ends = np.cumsum(size)
+    alone = [smooth_effects(months[e - k : e], n[e - k : e], total[e - k : e], 1.5) for k, e in zip(size, ends)]
+    assert np.allclose(smooth_effects(months, n, total, 1.5, size=size), np.concatenate(alone), rtol=1e-12)
+
+
 def test_drift_by_month(spark):
     january, march = (int(dt.datetime(2020, m, 1, tzinfo=dt.timezone.utc).timestamp()) for m in (1, 3))
     rows = [(1, 1, 5.0, january), (2, 1, 4.0, march - 1), (3, 1, 2.0, march), (1, 2, 4.5, march), (2, 2, 3.5, march + 30 * DAY)]
