@@ -46,21 +46,27 @@ def leaderboard(effects: DataFrame, mu: float, movies: DataFrame, n: int = 20) -
     )
 
 
-def first_unrated(users: DataFrame, rated: DataFrame, total: int, n: int) -> DataFrame:
-    """``userId, rank, g``: for each of the ``users``, the first ``n`` of the global ranks 1 to ``total`` that aren't
-    among the user's own ranks in ``rated`` (``userId, g``)."""
+def first_unrated(users: DataFrame, rated: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
+    """For each of the ``users``, the first ``n`` movies of ``ranks`` that the user hasn't rated, with their ``rank`` from 1 to ``n``.
+
+    ``users`` has a row per user, ``rated`` the ``userId, movieId`` of their ratings and ``ranks`` the movies with their global
+    ranks ``g``.  A user with ``k`` ratings needs the first ``k + n`` ranks at most, so later ones than the most active user
+    needs are left out before ratings and ranks meet.
+    """
+    most = rated.groupBy("userId").count().agg(F.max("count")).first()[0] or 0
+    ranks = F.broadcast(ranks.filter(F.col("g") <= most + n))  # no more movies than one user has rated, and n
     per_user = Window.partitionBy("userId").orderBy("g")
     gaps = (
-        rated.withColumn("_gap", F.col("g") - F.row_number().over(per_user))
+        rated.join(F.broadcast(ranks.select("movieId", "g")), "movieId")
+        .withColumn("_gap", F.col("g") - F.row_number().over(per_user))
         .filter(F.col("_gap") < n)
         .groupBy("userId")
-        .agg(*[F.sum(F.when(F.col("_gap") == j, 1).otherwise(0)).alias(f"_c{j}") for j in range(n)])
+        .agg(*[F.count_if(F.col("_gap") == j).alias(f"_c{j}") for j in range(n)])
     )
-    counts = users.join(gaps, "userId", "left").na.fill(0)
     # t-th unrated global rank = t + number of rated ranks with gap below t.
-    slots = [F.lit(t) + sum((F.col(f"_c{j}") for j in range(t)), F.lit(0)) for t in range(1, n + 1)]
-    wanted = counts.select("userId", F.posexplode(F.array(*slots)).alias("_i", "g")).filter(F.col("g") <= total)
-    return wanted.select("userId", (F.col("_i") + 1).cast("int").alias("rank"), "g")
+    slots = [F.lit(t) + sum((F.coalesce(f"_c{j}", F.lit(0)) for j in range(t)), F.lit(0)) for t in range(1, n + 1)]
+    wanted = users.join(gaps, "userId", "left").select(*users.columns, F.posexplode(F.array(*slots)).alias("_i", "g"))
+    return wanted.join(ranks, "g").withColumn("rank", (F.col("_i") + 1).cast("int")).drop("_i", "g")
 
 
 def recommend(fit_set: DataFrame, model: BiasModel, movies: DataFrame, n: int = 10, save: Saver = keep) -> DataFrame:
@@ -75,23 +81,18 @@ def recommend(fit_set: DataFrame, model: BiasModel, movies: DataFrame, n: int =
     scores = movie_scores(model, candidates.join(keys, "movieId", "left")).filter(F.col("s").isNotNull())
     # The global order of candidates; one row per catalogued movie.
     ranks = save(scores.withColumn("g", F.row_number().over(Window.orderBy(F.desc("s"), "movieId"))), "movie_ranks")
-    total = ranks.count()
-
-    rated = fit_set.select("userId", "movieId").join(ranks.select("movieId", "g"), "movieId")
-    wanted = first_unrated(fit_set.select("userId").distinct(), rated, total, n)
-    user_effect = model.tables["b_u"]
-    picked = wanted.join(ranks.select("g", "movieId", "b_m", "b_g", "b_y"), "g")
-    scored = lookup(picked, user_effect, "userId")
+    users = fit_set.select("userId").distinct().join(model.tables["b_u"], "userId")
+    picked = first_unrated(users, fit_set.select("userId", "movieId"), ranks, n)
     pred = F.lit(model.mu) + F.col("b_m") + F.col("b_u") + F.col("b_g") + F.col("b_y")
-    return scored.select("userId", "rank", "movieId", pred.alias("pred")).filter(F.col("pred").isNotNull())
+    return picked.select("userId", "rank", "movieId", pred.alias("pred"))
 
 
 def most_rated(fit_set: DataFrame, users: DataFrame, n: int = 10, save: Saver = keep) -> DataFrame:
     """Per user of ``users``, the ``n`` movies with the most ratings that the user hasn't rated, as ``userId, rank, movieId``."""
     counts = fit_set.groupBy("movieId").count()
     ranks = save(counts.select("movieId", F.row_number().over(Window.orderBy(F.desc("count"), "movieId")).alias("g")), "popular_ranks")
-    rated = fit_set.select("userId", "movieId").join(users, "userId", "left_semi").join(ranks, "movieId")
-    return first_unrated(users, rated, ranks.count(), n).join(ranks, "g").select("userId", "rank", "movieId")
+    rated = fit_set.select("userId", "movieId").join(users, "userId", "left_semi")
+    return first_unrated(users, rated, ranks, n).select("userId", "rank", "movieId")
 
 
 def list_quality(lists: DataFrame, held_out: DataFrame) -> DataFrame:

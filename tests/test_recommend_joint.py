@@ -5,7 +5,7 @@ import pytest
 
 from ratingworks.operators import model as bias
 from ratingworks.operators.joint import joint_fit
-from ratingworks.operators.recommend import recommend
+from ratingworks.operators.recommend import first_unrated, recommend
 from ratingworks.sources.catalogue import parse_movie_lines
 from tests import fixture
 
@@ -41,6 +41,16 @@ def test_recommendations_equal_brute_force(spark, train):
     assert got == sorted(want)
 
 
+def test_only_ranks_that_a_user_can_need_meet_the_ratings(spark):
+    """Of 1,000 movies, users with three ratings at most need the first five ranks for two movies."""
+    ranks = spark.createDataFrame([(m, 1001 - m) for m in range(1, 1001)], "movieId bigint, g int")
+    users = spark.createDataFrame([(1,), (2,), (3,)], "userId bigint")
+    rated = spark.createDataFrame([(1, 1000), (1, 999), (1, 997), (2, 5), (2, 999)], "userId bigint, movieId bigint")
+    found = first_unrated(users, rated, ranks, 2)
+    assert sorted(map(tuple, found.select("userId", "rank", "movieId").collect())) == [
+        (1, 1, 998), (1, 2, 996), (2, 1, 1000), (2, 2, 998), (3, 1, 1000), (3, 2, 999)]
+
+
 @pytest.mark.parametrize("lam", [1.5, 0.25, 0.0])
 def test_joint_solution_matches_dense_solve(spark, train, lam):
     mu = 3.0
