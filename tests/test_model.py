@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingworks.operators import model as bias
 from ratingworks.operators import tuning
+from ratingworks.sources.catalogue import parse_movie_lines
 from tests import fixture
 
 EXPECTED = {
@@ -69,6 +70,29 @@ def test_genres_and_years_are_fitted_on_sums(train):
     assert stored["left_by_group"].count() == train.select("genres", "year").distinct().count()
 
 
+def test_fit_with_a_catalogue_equals_the_staged_fit(spark):
+    """Also for a movie without a catalogue line; ratings are stored per user once and never again."""
+    rows, movies = [*fixture.TRAIN, (2, 5, 1.0, 900000012)], parse_movie_lines(fixture.movie_lines(spark))
+    stored = {}
+
+    def save(df, name):
+        stored[name] = df.cache()
+        return stored[name]
+
+    model, staged = bias.fit_rated(fixture.ratings(spark, rows), movies, 1.0, 3.0, save=save), bias.fit(fixture.enriched(spark, rows), 1.0, mu=3.0)
+    for name, key in KEYS.items():
+        got, want = ({r[key]: r[name] for r in m.tables[name].collect()} for m in (model, staged))
+        assert got == pytest.approx(want, abs=1e-12)
+    assert max(df.count() for df in stored.values()) < len(rows)
+
+
+def test_sweep_takes_genres_and_years_from_a_catalogue(spark, train, test_rows):
+    movies, narrow = parse_movie_lines(fixture.movie_lines(spark)), ("userId", "movieId", "rating")
+    found = tuning.sweep(train.select(*narrow), test_rows.select(*narrow), 3.0, lambdas=[0.0, 1.0], movies=movies)
+    losses = {(r["model"], r["lambda"]): r["rmse"] for r in found.collect()}
+    assert losses == pytest.approx({(m, lam): v for lam, row in LOSSES.items() for m, v in zip(range(2, 6), row)}, abs=1e-6)
+
+
 def test_sweep_matches_separate_fits(train, test_rows):
     losses = {(r["model"], r["lambda"]): r["rmse"] for r in tuning.sweep(train, test_rows, 3.0, lambdas=[0.0, 1.0]).collect()}
     for lam, expected in LOSSES.items():
