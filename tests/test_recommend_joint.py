@@ -74,6 +74,14 @@ def test_joint_solution_matches_dense_solve(spark, train, lam):
     assert model.transform(df).filter("pred IS NULL").count() == 0
 
 
+def test_joint_model_takes_genres_and_years_from_a_catalogue(spark, train):
+    movies = parse_movie_lines(fixture.movie_lines(spark))
+    narrow, wide = joint_fit(train.select("userId", "movieId", "rating"), 1.0, 3.0, movies=movies)[0], joint_fit(train, 1.0, 3.0)[0]
+    for name, key in (("b_m", "movieId"), ("b_u", "userId"), ("b_g", "genres"), ("b_y", "year")):
+        got, want = ({r[key]: r[name] for r in m.tables[name].collect()} for m in (narrow, wide))
+        assert got == pytest.approx(want, abs=1e-5)
+
+
 def test_joint_model_raises_if_it_does_not_converge(train):
     with pytest.raises(RuntimeError, match="not converged"):
         joint_fit(train, 1.0, 3.0, max_iter=1)
