@@ -63,6 +63,13 @@ def test_a_crash_before_files_are_recorded_loses_and_doubles_nothing(spark, scra
     assert {(r["userId"], r["rating"]) for r in current.collect()} == {(1, 2.0), (2, 5.0)}
 
 
+def test_batches_are_logged_as_they_arrive_and_compared_on_reading(spark, scratch):
+    land(spark, f"{scratch}/in", [(1, 1, 4.0, 100, 100), (1, 1, 2.0, 200, 200), (1, 1, 2.0, 200, 200)])
+    stats = landed.stream_movie_stats(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state")
+    assert [tuple(r) for r in stats.collect()] == [(1, 1, 2.0)]
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
+
+
 def test_the_clean_table_is_kept_without_stream_state(spark, scratch):
     """An older record that arrives later is logged, but isn't the current one."""
     land(spark, f"{scratch}/in", [(1, 1, 4.0, 100, 100)])
